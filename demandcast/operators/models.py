@@ -113,7 +113,9 @@ def changepoint_dates(models: DataFrame) -> DataFrame:
         F.col("_cp.changepoints").alias("t"),
         F.date_add("start_ds", F.round(F.col("_cp.changepoints") * span, 0).cast("int")).alias("cp_date"),
         F.col("_cp.delta").alias("delta"),
-        F.aggregate(F.slice("delta", 1, F.col("_pos") + 1), F.col("k"), lambda acc, d: acc + d).alias("slope_after"),
+        (F.col("k") + F.aggregate(F.slice("delta", 1, F.col("_pos") + 1), F.lit(0.0), lambda acc, d: acc + d)).alias(
+            "slope_after"
+        ),
     )
 
 

@@ -44,7 +44,7 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_numeric_dtype(s):
             s = s.astype(float)
         elif s.dtype == object and s.map(lambda v: isinstance(v, (list, np.ndarray))).any():
-            s = s.map(lambda v: None if v is None else tuple(np.round(np.asarray(v, dtype=float), 9)))
+            s = s.map(lambda v: tuple(np.round(np.asarray(v, dtype=float), 9)) if isinstance(v, (list, np.ndarray)) else None)
         out[col] = s
     # dates from DuckDB come as timestamps at midnight; compare on the day
     for col in out.columns:
