@@ -4,6 +4,10 @@ Jobs that write (landed lines, models, forecasts, tracking records, stream
 checkpoints) put their output under the shared folder named by the session's
 ``spark.checkpoint.dir``. On a cluster that setting must point at shared
 storage; nothing here falls back to a machine-local folder there.
+
+Within that folder, state is grouped by the ``demandcast.namespace`` session
+setting (``default`` when unset), so separate environments or trial runs can
+share one checkpoint folder without seeing each other's state.
 """
 
 from __future__ import annotations
@@ -14,26 +18,30 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+NAMESPACE_CONF = "demandcast.namespace"
+
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output, from ``spark.checkpoint.dir``.
 
-    In local mode with the setting unset, a fresh folder is made and
-    recorded in the session so later jobs of this session share it.
+    In local mode with the setting unset, one fresh folder is made per
+    application and reused by every job of that application.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_CONF} to a folder on shared storage; "
             "jobs keep their tables and checkpoints there"
         )
-    root = tempfile.mkdtemp(prefix="demandcast-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    return root
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="demandcast-")
+    return _LOCAL_ROOTS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -49,5 +57,6 @@ def job_dir(spark: SparkSession, job: str, *identity: object) -> str:
     tables and the training date), so two jobs over different inputs never
     share state, while a rerun over the same inputs finds its earlier output.
     """
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
     digest = hashlib.sha1("|".join(str(part) for part in identity).encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/demandcast/{job}/{digest}"
+    return f"{work_root(spark)}/demandcast/{namespace}/{job}/{digest}"

@@ -39,8 +39,8 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="demandcast-tests-"))
+    # a fresh namespace keeps state of earlier test runs out of this one
+    session.conf.set("demandcast.namespace", Path(tempfile.mkdtemp(prefix="ns-")).name)
     yield session
     session.stop()
 
