@@ -27,7 +27,7 @@ def _feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 def land_once_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed land-once lines: each file's earliest complete delivery, each line once."""
     feed, log = _feed(spark, tables_dir)
-    return landing.parse_sales_lines(landing.land_once_lines(feed, log))
+    return landing.land_once_lines(feed, log)
 
 
 def load_complete_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def land_files(feed: DataFrame, log: DataFrame, path: str) -> DataFrame:
     landed = S.read_batches(spark, path, landed_schema)
     todo = landing.chosen_deliveries(log).join(landed.select("file_name").distinct(), "file_name", "left_anti")
     lines = feed.join(todo.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_semi")
-    fresh = landing.parse_sales_lines(lines.dropDuplicates(["file_name", "line_no"]))
+    fresh = landing.parse_sales_lines(lines).dropDuplicates(["file_name", "line_no"])
     if not todo.isEmpty():
         S.append_batch(fresh, path)
     return S.read_batches(spark, path, landed_schema)

@@ -72,16 +72,17 @@ def chosen_deliveries(landing_log: DataFrame, dataset: str = SALES_DATASET) -> D
 
 
 def land_once_lines(sales_feed: DataFrame, landing_log: DataFrame) -> DataFrame:
-    """Raw lines of each file's chosen delivery, each ``(file_name, line_no)`` once.
+    """Typed lines of each file's chosen delivery, each ``(file_name, line_no)`` once.
 
     Rows equal in ``(file_name, landed_at, line_no)`` are copies, so within the
     chosen delivery a repeated line is an identical row and keeping any one
-    of them is exact.
+    of them is exact. Cells are parsed before the de-duplication: the
+    shuffled rows are then fixed-width numbers instead of raw text, and the
+    de-duplication runs as a hash aggregate.
     """
     chosen = chosen_deliveries(landing_log).select("file_name", "landed_at")
-    return sales_feed.join(chosen, ["file_name", "landed_at"], "left_semi").dropDuplicates(
-        ["file_name", "line_no"]
-    )
+    kept = sales_feed.join(chosen, ["file_name", "landed_at"], "left_semi")
+    return parse_sales_lines(kept).dropDuplicates(["file_name", "line_no"])
 
 
 def parse_sales_lines(lines: DataFrame) -> DataFrame:

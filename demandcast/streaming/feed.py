@@ -23,8 +23,8 @@ from demandcast.streaming.sinks import upsert_writer
 def land_once_stream(feed_stream: DataFrame, landing_log: DataFrame) -> DataFrame:
     """Parsed lines of each file's chosen delivery, each ``(file_name, line_no)`` once."""
     chosen = landing.chosen_deliveries(landing_log).select("file_name", "landed_at")
-    lines = feed_stream.join(chosen, ["file_name", "landed_at"], "inner").dropDuplicates(["file_name", "line_no"])
-    return landing.parse_sales_lines(lines)
+    lines = feed_stream.join(chosen, ["file_name", "landed_at"], "inner")
+    return landing.parse_sales_lines(lines).dropDuplicates(["file_name", "line_no"])
 
 
 def daily_sums_stream(parsed: DataFrame) -> DataFrame:
