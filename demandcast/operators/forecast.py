@@ -35,12 +35,14 @@ def forecast_rows(
 ) -> DataFrame:
     """Scored rows for each ok model: its history days within ``[start_ds, end_ds]`` plus ``periods`` days.
 
-    ``y`` is the day's actual from ``history`` (null on future days). The
-    model columns stay on the rows for the caller to stamp settings from.
+    ``y`` is the day's actual from ``history``, null when the history has no
+    such day; a model older than the history therefore gets actuals on some
+    of its future days. The model columns stay on the rows for the caller
+    to stamp settings from.
     """
     ok = scorable(models)
     observed = history.join(ok, list(KEYS)).where(F.col("ds").between(F.col("start_ds"), F.col("end_ds")))
-    future = future_days(ok, periods).withColumn("y", F.lit(None).cast(history.schema["y"].dataType))
+    future = future_days(ok, periods).join(history, [*KEYS, "ds"], "left")
     rows = observed.unionByName(future.select(*observed.columns))
     return with_forecast(rows, "ds", config)
 
