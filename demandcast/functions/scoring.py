@@ -84,34 +84,49 @@ def trend_uncertainty(t: Column) -> Column:
     return F.lit(2.0) * n_cp * lam * lam * h * h * h / F.lit(3.0)
 
 
+def with_trend(df: DataFrame, ds: str = "ds") -> DataFrame:
+    """Add ``_t`` (position in the history span) and ``_g``, the trend in scaled units."""
+    return df.withColumn("_t", trend_position(F.col(ds))).withColumn("_g", trend(F.col("_t")))
+
+
+def with_seasonality(df: DataFrame, ds: str = "ds", config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add ``_w`` and ``_yr``, the weekly and yearly relative effects, and their sum ``_s``."""
+    u = epoch_days(F.col(ds))
+    return (
+        df.withColumn("_w", weekly(u, config))
+        .withColumn("_yr", yearly(u, config))
+        .withColumn("_s", F.col("_w") + F.col("_yr"))
+    )
+
+
+def with_point_forecast(df: DataFrame) -> DataFrame:
+    """Add ``yhat = y_scale * g * (1 + s)``, with no clipping or rounding."""
+    return df.withColumn("yhat", F.col("y_scale") * F.col("_g") * (F.lit(1.0) + F.col("_s")))
+
+
+def with_intervals(df: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add ``yhat_lower`` and ``yhat_upper``: noise plus future trend-change variance, normal quantile."""
+    factor = F.lit(1.0) + F.col("_s")
+    var = F.col("sigma") * F.col("sigma") + factor * factor * trend_uncertainty(F.col("_t"))
+    half = F.lit(config.z) * F.col("y_scale") * F.sqrt(var)
+    return (
+        df.withColumn("_half", half)
+        .withColumn("yhat_lower", F.col("yhat") - F.col("_half"))
+        .withColumn("yhat_upper", F.col("yhat") + F.col("_half"))
+    )
+
+
 def with_forecast(df: DataFrame, ds: str = "ds", config: ModelConfig = DEFAULT_CONFIG, components: bool = False) -> DataFrame:
     """Add ``yhat``, ``yhat_lower`` and ``yhat_upper`` (doubles) to rows carrying a model and a day.
 
     With ``components`` the trend (in data units), weekly and yearly parts
     are kept as ``trend``, ``weekly`` and ``yearly``.
     """
-    day = F.col(ds)
-    out = (
-        df.withColumn("_t", trend_position(day))
-        .withColumn("_u", epoch_days(day))
-        .withColumn("_g", trend(F.col("_t")))
-        .withColumn("_w", weekly(F.col("_u"), config))
-        .withColumn("_yr", yearly(F.col("_u"), config))
-        .withColumn("_s", F.col("_w") + F.col("_yr"))
-        .withColumn("yhat", F.col("y_scale") * F.col("_g") * (F.lit(1.0) + F.col("_s")))
-    )
-    var = F.col("sigma") * F.col("sigma") + (F.lit(1.0) + F.col("_s")) * (F.lit(1.0) + F.col("_s")) * trend_uncertainty(
-        F.col("_t")
-    )
-    half = F.lit(config.z) * F.col("y_scale") * F.sqrt(var)
-    out = out.withColumn("_half", half)
-    out = out.withColumn("yhat_lower", F.col("yhat") - F.col("_half")).withColumn(
-        "yhat_upper", F.col("yhat") + F.col("_half")
-    )
+    out = with_intervals(with_point_forecast(with_seasonality(with_trend(df, ds), ds, config)), config)
     if components:
         out = (
             out.withColumn("trend", F.col("y_scale") * F.col("_g"))
             .withColumn("weekly", F.col("_w"))
             .withColumn("yearly", F.col("_yr"))
         )
-    return out.drop("_t", "_u", "_g", "_w", "_yr", "_s", "_half")
+    return out.drop("_t", "_g", "_w", "_yr", "_s", "_half")

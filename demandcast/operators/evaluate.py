@@ -38,6 +38,17 @@ def in_sample_window(archive: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> Da
     return archive.where(F.col("ds") < F.lit(cutoff)).select(*EVAL_COLUMNS)
 
 
+def before_cutoff(forecasts: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Rows dated strictly before ``cutoff`` in the evaluation's columns (same as ``in_sample_window``)."""
+    return in_sample_window(forecasts, cutoff)
+
+
+def metrics_by(df: DataFrame, by, actual: str = "y", predicted: str = "yhat") -> DataFrame:
+    """Unweighted MAE, MSE and RMSE of ``predicted`` against ``actual`` per group, in double."""
+    e = F.col(actual).cast("double") - F.col(predicted).cast("double")
+    return df.groupBy(*by).agg(*error_metrics(e))
+
+
 def error_metrics(e: Column) -> list[Column]:
     """Unweighted MAE, MSE and RMSE of the error column ``e``."""
     mse = F.avg(e * e)

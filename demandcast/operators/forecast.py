@@ -42,11 +42,21 @@ def forecast_rows(
     """
     ok = scorable(models)
     observed = history.join(ok, list(KEYS)).where(F.col("ds").between(F.col("start_ds"), F.col("end_ds")))
-    future = future_days(ok, periods).join(history, [*KEYS, "ds"], "left")
+    future = attach_actuals(future_days(ok, periods), history)
     rows = observed.unionByName(future.select(*observed.columns))
     return with_forecast(rows, "ds", config)
 
 
+def attach_actuals(predictions: DataFrame, history: DataFrame, keys=KEYS) -> DataFrame:
+    """Left-join each predicted day to its series' actual ``y``; days without one keep a null ``y``."""
+    return predictions.join(history.select(*keys, "ds", "y"), [*keys, "ds"], "left")
+
+
+def stamp_training_date(df: DataFrame, on: dt.date | None = None) -> DataFrame:
+    """Add ``training_date``: the given day, or today's date when None."""
+    return df.withColumn("training_date", F.lit(on) if on is not None else F.current_date())
+
+
 def to_forecast_schema(scored: DataFrame) -> DataFrame:
     """The forecast table's 14 columns in order, numbers narrowed to float."""
     floats = {"y", "yhat", "yhat_upper", "yhat_lower", "interval_width"}
@@ -68,9 +78,7 @@ def forecast(
     """The forecast table of a training run from fitted models and the history they were fitted on."""
     horizon = config.horizon if periods is None else periods
     scored = forecast_rows(history, models.select(*KEYS, "status", *SCORING_COLUMNS), horizon, config)
-    stamped = stamp_config(scored, config).withColumn(
-        "training_date", F.lit(training_date) if training_date else F.current_date()
-    )
+    stamped = stamp_training_date(stamp_config(scored, config), training_date)
     return to_forecast_schema(stamped)
 
 

@@ -46,3 +46,13 @@ def complete_history(lines: DataFrame, keys=KEYS) -> DataFrame:
 def preview(df: DataFrame, order_by, n: int = 20) -> DataFrame:
     """The first ``n`` rows in the given order (a distributed top-n, not a full sort)."""
     return df.orderBy(*order_by).limit(n)
+
+
+def partition_by_series(df: DataFrame, keys=KEYS, n: int | None = None, cache: bool = False) -> DataFrame:
+    """Hash-partition rows by series, so a later per-series step needs no further shuffle.
+
+    With ``n`` unset the partition count is the cluster's default parallelism.
+    """
+    parts = n or df.sparkSession.sparkContext.defaultParallelism
+    out = df.repartition(parts, *keys)
+    return out.cache() if cache else out

@@ -56,11 +56,19 @@ def score_requests(parsed: DataFrame, models: DataFrame, config: ModelConfig = D
     ``model_id`` is null when a field did not parse or the series has no
     model; the predictions are null then, and when the model is not ``ok``.
     """
-    model_side = models.select(*KEYS, "model_id", "status", *SCORING_COLUMNS)
-    matched = parsed.join(model_side, list(KEYS), "left").withColumn(
+    return _score(lookup_models(parsed, models), config).select(*PREDICTION_COLUMNS)
+
+
+def lookup_models(parsed: DataFrame, models: DataFrame, keys=KEYS) -> DataFrame:
+    """Each parsed request with its series' model columns; no match, or an unparsed field, gives a null ``model_id``.
+
+    An equi-join on the series keys: requests are never multiplied because
+    ``models`` holds one row per series.
+    """
+    model_side = models.select(*keys, "model_id", "status", *SCORING_COLUMNS)
+    return parsed.join(model_side, list(keys), "left").withColumn(
         "model_id", F.when(F.col("valid"), F.col("model_id"))
     )
-    return _score(matched, config).select(*PREDICTION_COLUMNS)
 
 
 def score_requests_as_of(parsed: DataFrame, registry: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:

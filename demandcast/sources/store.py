@@ -99,3 +99,36 @@ def append_new_rows(df: DataFrame, path: str, key: list[str]) -> DataFrame:
 def with_literal_date(df: DataFrame, name: str, value: dt.date | None) -> DataFrame:
     """Add a date column fixed to ``value``, or today's date when it is None."""
     return df.withColumn(name, F.lit(value) if value is not None else F.current_date())
+
+
+def write_forecasts(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Replace the forecast table at ``path`` (the 14 forecast columns)."""
+    from demandcast.schemas import FORECAST_COLUMNS
+
+    return replace_table(df.select(*FORECAST_COLUMNS), path, single_file)
+
+
+def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    """Stored forecasts with the one shared 14-column schema, ``training_date`` included."""
+    from demandcast.schemas import FORECAST_SCHEMA
+
+    return spark.read.schema(FORECAST_SCHEMA).parquet(path)
+
+
+def write_evaluation(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Replace the evaluation table at ``path``."""
+    from demandcast.schemas import EVALUATION_SCHEMA
+
+    return replace_table(df.select(*EVALUATION_SCHEMA.fieldNames()), path, single_file)
+
+
+def save_models(models: DataFrame, path: str) -> DataFrame:
+    """Replace the model table at ``path``: one row of coefficients per series."""
+    return replace_table(models, path)
+
+
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    """The model table saved at ``path``."""
+    from demandcast.schemas import MODEL_SCHEMA
+
+    return spark.read.schema(MODEL_SCHEMA).parquet(path)

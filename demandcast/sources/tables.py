@@ -37,3 +37,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir.rstrip("/"))
+
+
+def register_views(**tables: DataFrame) -> None:
+    """Expose DataFrames to SQL under the given names (for example ``train`` and ``new_forecasts``)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

@@ -236,3 +236,20 @@ def test_sampled_intervals_are_repeatable(spark, small_dir):
     pd.testing.assert_frame_equal(a, b)
     assert (a.yhat_lower <= a.yhat_upper).all()
     assert ((a.yhat >= a.yhat_lower) & (a.yhat <= a.yhat_upper)).mean() > 0.9
+
+
+def test_read_sales_csv_keeps_bad_rows(spark, scratch):
+    from demandcast.operators.history import complete_history, daily_history
+    from demandcast.sources.csv import read_sales_csv
+
+    # a made-up dirty sales file for the test
+    path = scratch / "dirty.csv"
+    path.write_text(
+        "date,store,item,sales\n2020-01-01,1,1,3\n2020-01-01,1,1,4\n2020-01-02,1,1,\n2020-01-03,1,1,abc\n"
+        "bad,1,1,5\n2020-01-04,,1,6\n2020-01-05,1,1,2.5\n2020-01-06,1,1,-2\n2020-01-07,1,1,0\n"
+    )
+    lines = read_sales_csv(spark, str(path))
+    assert lines.count() == 9
+    assert daily_history(lines).count() == 8
+    got = sorted((r.ds.isoformat(), r.y) for r in complete_history(lines).collect())
+    assert got == [("2020-01-01", 7), ("2020-01-06", -2), ("2020-01-07", 0)]
