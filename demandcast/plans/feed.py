@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandcast.operators import history as H
 from demandcast.operators import incremental, profiles
@@ -105,15 +106,33 @@ def land_sales_files(spark: SparkSession, tables_dir: str, target: str | None =
     return land_files(feed, log, path)
 
 
+_LANDED_FILES = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("delivery_id", T.LongType()),
+    ]
+)
+
+
 def land_files(feed: DataFrame, log: DataFrame, path: str) -> DataFrame:
+    """Land every file whose chosen delivery is not in the table at ``path`` yet; return the table.
+
+    Each run appends one batch of lines together with a manifest of the
+    deliveries it landed; the manifest (one row per file) is what later runs
+    check, so finding the files still to land never rescans landed lines.
+    """
     spark = feed.sparkSession
     landed_schema = landing.parse_sales_lines(feed.limit(0)).schema
-    landed = S.read_batches(spark, path, landed_schema)
-    todo = landing.chosen_deliveries(log).join(landed.select("file_name").distinct(), "file_name", "left_anti")
-    lines = feed.join(todo.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_semi")
-    fresh = landing.parse_sales_lines(lines).dropDuplicates(["file_name", "line_no"])
-    if not todo.isEmpty():
-        S.append_batch(fresh, path)
+    landed_files = S.read_manifest(spark, path, _LANDED_FILES)
+    todo = landing.chosen_deliveries(log).join(landed_files.select("file_name"), "file_name", "left_anti").persist()
+    try:
+        if not todo.isEmpty():
+            lines = feed.join(todo.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_semi")
+            fresh = landing.parse_sales_lines(lines).dropDuplicates(["file_name", "line_no"])
+            S.append_batch(fresh, path, manifest=todo.select(*_LANDED_FILES.fieldNames()))
+    finally:
+        todo.unpersist()
     return S.read_batches(spark, path, landed_schema)
 
 

@@ -45,12 +45,19 @@ def committed_batches(spark: SparkSession, table: str) -> list[int]:
     return sorted({row.batch for row in log.select("batch").distinct().collect()})
 
 
-def append_batch(df: DataFrame, table: str) -> int:
-    """Write ``df`` as the table's next batch and commit it; returns the batch number."""
+def append_batch(df: DataFrame, table: str, manifest: DataFrame | None = None) -> int:
+    """Write ``df`` as the table's next batch and commit it; returns the batch number.
+
+    ``manifest`` (optional, small) describes the batch, for example the
+    deliveries it landed; it is written beside the batch and becomes visible
+    with the same commit.
+    """
     spark = df.sparkSession
     done = committed_batches(spark, table)
     batch = (done[-1] + 1) if done else 0
     df.write.mode("overwrite").parquet(f"{table}/batch={batch:06d}")
+    if manifest is not None:
+        manifest.write.mode("overwrite").parquet(f"{table}/_manifest/batch={batch:06d}")
     spark.createDataFrame([(batch, dt.datetime.now(dt.timezone.utc))], _COMMIT_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(f"{table}/{_COMMITS}")
@@ -65,6 +72,14 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(*[f"{table}/batch={b:06d}" for b in done])
 
 
+def read_manifest(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The manifests of all committed batches (empty when there are none)."""
+    done = committed_batches(spark, table)
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table}/_manifest/batch={b:06d}" for b in done])
+
+
 def replace_table(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table.
 

@@ -34,3 +34,20 @@ CASES = [
 def test_feed_job_matches_sql(spark, request, which, name, job, sql):
     tables = request.getfixturevalue(which)
     assert_frames_match(job(spark, tables), duck(tables), sql)
+
+
+def test_landing_later_deliveries_adds_only_new_files(spark, small_dir, scratch):
+    """A first run sees only early deliveries; the next run lands the rest; a third adds nothing."""
+    from pyspark.sql import functions as F
+
+    from demandcast.sources.tables import read_table
+
+    feed_df = read_table(spark, small_dir, "sales_feed")
+    log = read_table(spark, small_dir, "landing_log")
+    cut = log.select(F.percentile_approx("landed_at", 0.5)).first()[0]
+    path = str(scratch / "landed")
+    first = feed.land_files(feed_df, log.where(F.col("landed_at") < F.lit(cut)), path).count()
+    full = feed.land_files(feed_df, log, path)
+    again = feed.land_files(feed_df, log, path)
+    assert 0 < first < full.count() == again.count()
+    assert_frames_match(full, duck(small_dir), feed.LAND_SALES_FILES_SQL)
