@@ -55,8 +55,13 @@ def job_dir(spark: SparkSession, job: str, *identity: object) -> str:
 
     ``identity`` names the inputs and parameters (for example the folder of
     tables and the training date), so two jobs over different inputs never
-    share state, while a rerun over the same inputs finds its earlier output.
+    share state, while a rerun over the same inputs and library version finds
+    its earlier output.
     """
+    from demandcast import __version__
+
     namespace = spark.conf.get(NAMESPACE_CONF, "default")
-    digest = hashlib.sha1("|".join(str(part) for part in identity).encode()).hexdigest()[:16]
+    # state written by another library version (other model, other checkpoint layout) is never reused
+    parts = [__version__, *identity]
+    digest = hashlib.sha1("|".join(str(part) for part in parts).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/demandcast/{namespace}/{job}/{digest}"
