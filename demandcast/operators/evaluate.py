@@ -132,3 +132,20 @@ def absolute_errors(archive: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> Dat
         F.col("y").isNotNull() & F.col("yhat").isNotNull()
     )
     return kept.select("training_date", "store", "item", F.abs(_error()).alias("a"))
+
+
+def forecast_bias_by_weekday(archive: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Mean signed in-sample error ``y - yhat`` per run, series and ISO weekday.
+
+    A weekday whose mean error stays far from zero shows a weekly pattern
+    the model's weekly terms did not capture.
+    """
+    kept = distinct_forecasts(archive.where(F.col("ds") < F.lit(cutoff))).where(
+        F.col("y").isNotNull() & F.col("yhat").isNotNull()
+    )
+    e = _error()
+    return kept.groupBy(*RUN_KEYS, (F.weekday("ds") + 1).cast("int").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(e).alias("mean_error"),
+        F.avg(F.abs(e)).alias("mae"),
+    )

@@ -188,6 +188,20 @@ def approx_error_quantiles(spark: SparkSession, tables_dir: str, cutoff: dt.date
     return counts.join(quantiles, "training_date").select("training_date", "n", "p50", "p90", "p99")
 
 
+FORECAST_BIAS_BY_WEEKDAY_SQL = ARCHIVE_CTES_SQL + """
+SELECT training_date, store, item, CAST(isodow(ds) AS INTEGER) AS weekday, COUNT(*) AS n,
+       AVG(CAST(y AS DOUBLE) - CAST(yhat AS DOUBLE)) AS mean_error,
+       AVG(ABS(CAST(y AS DOUBLE) - CAST(yhat AS DOUBLE))) AS mae
+FROM fa WHERE ds < DATE '2018-01-01' AND y IS NOT NULL AND yhat IS NOT NULL
+GROUP BY training_date, store, item, isodow(ds)
+"""
+
+
+def forecast_bias_by_weekday(spark: SparkSession, tables_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Mean signed in-sample error per run, series and weekday: weekly patterns the model missed."""
+    return E.forecast_bias_by_weekday(_archive(spark, tables_dir), cutoff)
+
+
 EVALUATION_SUMMARY_SQL = ARCHIVE_CTES_SQL + """
 SELECT training_date, COUNT(*) AS n_series, AVG(mae) AS mean_mae, AVG(rmse) AS mean_rmse, MAX(rmse) AS max_rmse
 FROM evaluation GROUP BY training_date

@@ -17,6 +17,7 @@ CASES = [
     ("best_run_per_series", archive.best_run_per_series, archive.BEST_RUN_PER_SERIES_SQL),
     ("metric_drift", archive.metric_drift, archive.METRIC_DRIFT_SQL),
     ("evaluation_summary", archive.evaluation_summary, archive.EVALUATION_SUMMARY_SQL),
+    ("forecast_bias_by_weekday", archive.forecast_bias_by_weekday, archive.FORECAST_BIAS_BY_WEEKDAY_SQL),
     ("error_rollup_by_store", archive.error_rollup_by_store, archive.ERROR_ROLLUP_BY_STORE_SQL),
     ("store_forecast_rollup", archive.store_forecast_rollup, archive.STORE_FORECAST_ROLLUP_SQL),
     ("forecast_revisions", archive.forecast_revisions, archive.FORECAST_REVISIONS_SQL),
