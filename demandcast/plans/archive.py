@@ -144,7 +144,7 @@ def evaluate_forecasts(
     write_evaluation_and_runs(
         spark,
         evaluation,
-        E.series_settings(archive, cutoff),
+        S.replace_table(E.series_settings(archive, cutoff), f"{base}/settings"),
         f"{base}/tracking",
         read_table(spark, tables_dir, EXPERIMENT_REGISTRY),
         experiment,
@@ -275,10 +275,11 @@ SELECT training_date, store, item, ds, reason IS NULL AS valid, reason FROM (
 def validate_forecast_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct archived row with the first check it fails; rejected rows go to a quarantine."""
     checked = A.validate_forecast_archive(_archive(spark, tables_dir))
-    S.replace_table(
-        checked.where(~F.col("valid")), f"{job_dir(spark, 'validate_forecast_archive', tables_dir)}/quarantine"
+    # one pass writes the accepted rows (valid=true) and the quarantine (valid=false)
+    everything, _ok, _quarantine = S.write_checked(
+        checked, f"{job_dir(spark, 'validate_forecast_archive', tables_dir)}/rows"
     )
-    return checked.select("training_date", "store", "item", "ds", "valid", "reason")
+    return everything.select("training_date", "store", "item", "ds", "valid", "reason")
 
 
 OUT_OF_SAMPLE_ERRORS_SQL = HISTORY_CTES_SQL + """
@@ -430,11 +431,12 @@ def track_evaluation_runs(
     Returns the metric and param rows of all runs in one long table.
     """
     archive = _archive(spark, tables_dir)
-    evaluation = E.evaluate_forecasts(archive, cutoff)
-    settings = E.series_settings(archive, cutoff)
-    tracking_dir = f"{job_dir(spark, 'track_evaluation_runs', tables_dir, cutoff)}/tracking"
+    base = job_dir(spark, "track_evaluation_runs", tables_dir, cutoff)
+    # the evaluation and settings are small (one row per run and series); store them once
+    evaluation = S.replace_table(E.evaluate_forecasts(archive, cutoff), f"{base}/evaluation")
+    settings = S.replace_table(E.series_settings(archive, cutoff), f"{base}/settings")
     write_evaluation_and_runs(
-        spark, evaluation, settings, tracking_dir, read_table(spark, tables_dir, EXPERIMENT_REGISTRY), experiment
+        spark, evaluation, settings, f"{base}/tracking", read_table(spark, tables_dir, EXPERIMENT_REGISTRY), experiment
     )
     return TR.tracking_rows(evaluation, settings, experiment)
 

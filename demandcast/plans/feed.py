@@ -149,11 +149,9 @@ def validate_sales_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land-once lines split into a clean table and a quarantine with the first broken rule."""
     checked = landing.validate_lines(land_once_parsed(spark, tables_dir))
     base = job_dir(spark, "validate_sales_feed", tables_dir)
-    clean = S.replace_table(checked.where(F.col("valid")).drop("reason", "valid"), f"{base}/clean")
-    quarantine = S.replace_table(checked.where(~F.col("valid")).drop("valid"), f"{base}/quarantine")
-    return clean.select("file_name", "line_no", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")).unionByName(
-        quarantine.select("file_name", "line_no", F.lit(False).alias("valid"), "reason")
-    )
+    # one pass writes the clean table (valid=true) and the quarantine (valid=false)
+    everything, _clean, _quarantine = S.write_checked(checked, f"{base}/lines")
+    return everything.select("file_name", "line_no", "valid", "reason")
 
 
 # --- the daily history -------------------------------------------------------------------

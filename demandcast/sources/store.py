@@ -147,3 +147,18 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     from demandcast.schemas import MODEL_SCHEMA
 
     return spark.read.schema(MODEL_SCHEMA).parquet(path)
+
+
+def write_checked(checked: DataFrame, path: str, flag: str = "valid") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write checked rows in one pass as two tables: ``<path>/<flag>=true`` and ``<path>/<flag>=false``.
+
+    Returns ``(all_rows, accepted, rejected)`` read back from storage, so the
+    check runs once however the results are used afterwards.
+    """
+    spark = checked.sparkSession
+    checked.write.mode("overwrite").partitionBy(flag).parquet(path)
+    schema = T.StructType([f for f in checked.schema.fields if f.name != flag])
+    accepted = read_or_empty(spark, f"{path}/{flag}=true", schema)
+    rejected = read_or_empty(spark, f"{path}/{flag}=false", schema)
+    everything = accepted.withColumn(flag, F.lit(True)).unionByName(rejected.withColumn(flag, F.lit(False)))
+    return everything, accepted, rejected
