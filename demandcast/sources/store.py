@@ -72,6 +72,14 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(*[f"{table}/batch={b:06d}" for b in done])
 
 
+def read_latest_batch(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The newest committed batch of a table that stores whole versions (empty when none)."""
+    done = committed_batches(spark, table)
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/batch={done[-1]:06d}")
+
+
 def read_manifest(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The manifests of all committed batches (empty when there are none)."""
     done = committed_batches(spark, table)
