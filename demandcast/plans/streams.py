@@ -16,7 +16,7 @@ from demandcast.schemas import HISTORY_SCHEMA, PREDICTION_COLUMNS
 from demandcast.session import job_dir
 from demandcast.streaming import feed as SF
 from demandcast.streaming import requests as SR
-from demandcast.streaming.sinks import read_upserted, run_available, upsert_writer
+from demandcast.streaming.sinks import compact_upserted, read_upserted, run_available, upsert_writer
 from demandcast.sources.tables import (
     FORECAST_ARCHIVE,
     LANDING_LOG,
@@ -72,6 +72,7 @@ def dedupe_request_stream(
     firsts = SR.first_copies_stream(stream_table(spark, tables_dir, PREDICTION_REQUESTS, max_files_per_trigger))
     writer = firsts.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{base}/first_copies"))
     run_available(writer, f"{base}/checkpoint")
+    compact_upserted(spark, f"{base}/first_copies", ["request_id"], _FIRST_COPY_SCHEMA)
     return read_upserted(spark, f"{base}/first_copies", ["request_id"], _FIRST_COPY_SCHEMA)
 
 
@@ -88,6 +89,7 @@ def stream_daily_history(
     sums = SF.daily_sums_stream(_land_once_stream(spark, tables_dir, max_files_per_trigger))
     writer = sums.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{base}/history"))
     run_available(writer, f"{base}/checkpoint")
+    compact_upserted(spark, f"{base}/history", ["store", "item", "ds"], HISTORY_SCHEMA)
     latest = read_upserted(spark, f"{base}/history", ["store", "item", "ds"], HISTORY_SCHEMA)
     return latest.where(F.col("y").isNotNull())
 
@@ -150,5 +152,7 @@ def stream_interval_breaches(
     archive = read_table(spark, tables_dir, FORECAST_ARCHIVE)
     writer = sums.writeStream.outputMode("update").foreachBatch(SF.breach_writer(f"{base}/flags", archive))
     run_available(writer, f"{base}/checkpoint")
-    latest = read_upserted(spark, f"{base}/flags", ["training_date", "store", "item", "ds"], _BREACH_SCHEMA)
+    flag_keys = ["training_date", "store", "item", "ds"]
+    compact_upserted(spark, f"{base}/flags", flag_keys, _BREACH_SCHEMA)
+    latest = read_upserted(spark, f"{base}/flags", flag_keys, _BREACH_SCHEMA)
     return latest.where(F.col("direction").isNotNull())

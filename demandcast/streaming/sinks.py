@@ -7,7 +7,9 @@ Queries that update rows by key (running daily sums, first copies of a
 request) write each micro-batch's changed rows to their own folder
 ``<table>/batch=<id>``, replacing whatever an interrupted attempt at the same
 batch left. A replayed batch therefore rewrites the same folder with the
-same rows. Readers take, per key, the row from the highest batch.
+same rows. Readers take, per key, the row from the highest batch. After a
+run, ``compact_upserted`` stores the latest row per key as a snapshot, and
+readers then combine the newest snapshot with only the later micro-batches.
 """
 
 from __future__ import annotations
@@ -32,16 +34,68 @@ def upsert_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None
     return write
 
 
-def read_upserted(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The latest row per key across all written micro-batches (empty when nothing was written)."""
+_SNAPSHOTS = "_snapshots"
+_SNAPSHOT_LOG = T.StructType([T.StructField("upto", T.LongType())])
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     try:
-        stored = spark.read.parquet(path)
-        stored.schema
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        df = reader.parquet(path)
+        df.schema
+        return df
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    log = _read(spark, f"{path}/{_SNAPSHOTS}/_log", _SNAPSHOT_LOG)
+    if log is None:
+        return None
+    return log.agg(F.max("upto")).first()[0]
+
+
+def _latest_per_key(rows: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN))
-    return stored.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*").select(*schema.fieldNames())
+    return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*").select(*schema.fieldNames())
+
+
+def read_upserted(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The latest row per key: the newest snapshot plus the micro-batches written after it."""
+    upto = _latest_snapshot(spark, path)
+    parts = []
+    if upto is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{path}/{_SNAPSHOTS}/upto={upto:012d}")
+        parts.append(snapshot.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")))
+    stored = _read(spark, path)
+    if stored is not None:
+        recent = stored if upto is None else stored.where(F.col(BATCH_COLUMN) > upto)
+        parts.append(recent.select(*schema.fieldNames(), F.col(BATCH_COLUMN).cast("long")))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _latest_per_key(rows, keys, schema)
+
+
+def compact_upserted(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> None:
+    """Write the latest row per key as a snapshot, so readers skip the micro-batches before it.
+
+    The snapshot becomes visible only once its number is logged; an
+    interrupted compaction leaves readers on the previous snapshot.
+    """
+    stored = _read(spark, path)
+    if stored is None:
+        return
+    newest = stored.agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None or newest == _latest_snapshot(spark, path):
+        return
+    upto = int(newest)
+    latest = read_upserted(spark, path, keys, schema)
+    latest.write.mode("overwrite").parquet(f"{path}/{_SNAPSHOTS}/upto={upto:012d}")
+    spark.createDataFrame([(upto,)], _SNAPSHOT_LOG).coalesce(1).write.mode("append").parquet(
+        f"{path}/{_SNAPSHOTS}/_log"
+    )
 
 
 def run_available(query_writer, checkpoint: str):
