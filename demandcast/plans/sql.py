@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference statements.
+"""Shared pieces of the DuckDB statements that restate the jobs.
 
 The statements read the tables as views named after them. The text below
 restates the land-once rule and the strict cell parsing in SQL.

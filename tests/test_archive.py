@@ -1,4 +1,4 @@
-"""Forecast-archive jobs against their reference statements, plus tracking reruns."""
+"""Forecast-archive jobs against their DuckDB statements, plus tracking reruns."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Feed jobs against their reference statements, on the small and the odd tables."""
+"""Feed jobs against their DuckDB statements, on the small and the odd tables."""
 
 from __future__ import annotations
 
