@@ -149,3 +149,23 @@ def late_line_report(parsed_lines: DataFrame) -> DataFrame:
             F.max(F.when(late, F.datediff("file_month", "date"))).alias("max_days_late"),
         )
     )
+
+
+def history_outliers(history: DataFrame, threshold: float = 3.0, keys=KEYS) -> DataFrame:
+    """Days whose sales sit far from their series' typical level, by a robust z-score.
+
+    score = (y - median) / (1.4826 * MAD), with the median and the median
+    absolute deviation of the series' daily values; days with
+    ``|score| > threshold`` are returned. A series with MAD 0 flags nothing.
+    Both medians are exact per-series percentiles over at most one value
+    per calendar day.
+    """
+    med = history.groupBy(*keys).agg(F.median(F.col("y").cast("double")).alias("median_y"))
+    dev = history.join(med, list(keys)).withColumn("_dev", F.abs(F.col("y") - F.col("median_y")))
+    mad = dev.groupBy(*keys).agg(F.median("_dev").alias("mad"))
+    scored = dev.join(mad, list(keys)).withColumn(
+        "score", F.try_divide(F.col("y") - F.col("median_y"), F.lit(1.4826) * F.col("mad"))
+    )
+    return scored.where((F.col("mad") > 0) & (F.abs("score") > threshold)).select(
+        *keys, "ds", "y", "median_y", "mad", "score"
+    )

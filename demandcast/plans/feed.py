@@ -285,6 +285,21 @@ def fit_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.fit_eligibility(load_complete_history(spark, tables_dir))
 
 
+HISTORY_OUTLIERS_SQL = HISTORY_CTES_SQL + """
+, med AS (SELECT store, item, median(CAST(y AS DOUBLE)) AS median_y FROM complete GROUP BY store, item),
+dev AS (SELECT c.*, m.median_y, abs(c.y - m.median_y) AS d FROM complete c JOIN med m USING (store, item)),
+mad AS (SELECT store, item, median(d) AS mad FROM dev GROUP BY store, item)
+SELECT dev.store, dev.item, ds, y, median_y, mad, (y - median_y) / (1.4826 * mad) AS score
+FROM dev JOIN mad USING (store, item)
+WHERE mad > 0 AND abs((y - median_y) / (1.4826 * mad)) > 3.0
+"""
+
+
+def history_outliers(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Days of unusual demand per series (robust z-score above ``threshold``), to check before fitting."""
+    return profiles.history_outliers(load_complete_history(spark, tables_dir), threshold)
+
+
 def approx_series_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct items sold per store and month (HyperLogLog++, about 1% error)."""
     return profiles.approx_series_count(load_complete_history(spark, tables_dir))
