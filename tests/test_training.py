@@ -253,3 +253,14 @@ def test_read_sales_csv_keeps_bad_rows(spark, scratch):
     assert daily_history(lines).count() == 8
     got = sorted((r.ds.isoformat(), r.y) for r in complete_history(lines).collect())
     assert got == [("2020-01-01", 7), ("2020-01-06", -2), ("2020-01-07", 0)]
+
+
+def test_sampled_bounds_agree_with_closed_form_on_history_days(spark, small_dir):
+    """On history days both intervals come from the noise alone, so their widths should agree."""
+    sampled = training.sampled_intervals(spark, small_dir, n_samples=1000).toPandas()
+    closed = training.train_forecasts(spark, small_dir).where("y IS NOT NULL").toPandas()
+    merged = sampled.merge(closed, on=["store", "item", "ds"], suffixes=("_s", "_c"))
+    assert len(merged) == len(closed)
+    ratio = (merged.yhat_upper_s - merged.yhat_lower_s) / (merged.yhat_upper_c - merged.yhat_lower_c)
+    assert ratio.median() == pytest.approx(1.0, abs=0.05)
+    assert np.allclose(merged.yhat_s, merged.yhat_c, rtol=1e-4, atol=1e-3)
