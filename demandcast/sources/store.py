@@ -64,6 +64,19 @@ def append_batch(df: DataFrame, table: str, manifest: DataFrame | None = None) -
     return batch
 
 
+def land_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the table at ``path`` only if nothing was committed there yet; return the table.
+
+    A target left unfinished by a stopped write has no commit and counts as
+    absent, so the next call writes it again; a finished target is never
+    reloaded, even if ``df`` has changed since.
+    """
+    spark = df.sparkSession
+    if not committed_batches(spark, path):
+        append_batch(df, path)
+    return read_batches(spark, path, df.schema)
+
+
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All committed batches of a table; an empty frame with ``schema`` when there are none."""
     done = committed_batches(spark, table)
