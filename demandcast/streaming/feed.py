@@ -60,12 +60,12 @@ def breach_writer(path: str, forecast_archive: DataFrame):
     Each changed day writes all its forecast rows with the current flag (null
     when inside the interval), so a flag cleared by later lines is replaced.
     """
-    forecasts = distinct_forecasts(forecast_archive).select(
-        "training_date", *KEYS, "ds", "yhat", "yhat_lower", "yhat_upper"
-    )
+    stored = forecast_archive.select("training_date", *KEYS, "ds", "yhat", "yhat_lower", "yhat_upper")
 
     def transform(changed: DataFrame) -> DataFrame:
+        # only the archive rows of the days this micro-batch changed are matched and de-duplicated
         days = changed.withColumnRenamed("y", "actual")
-        return flag_breaches(forecasts.join(days, [*KEYS, "ds"]))
+        matched = stored.join(days, [*KEYS, "ds"])
+        return flag_breaches(distinct_forecasts(matched))
 
     return upsert_writer(path, transform)
