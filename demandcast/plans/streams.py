@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from demandcast.operators import models as M
 from demandcast.schemas import HISTORY_SCHEMA, PREDICTION_COLUMNS
 from demandcast.session import job_dir
+from demandcast.sources import store as S
 from demandcast.streaming import feed as SF
 from demandcast.streaming import requests as SR
 from demandcast.streaming.sinks import compact_upserted, read_upserted, run_available, upsert_writer
@@ -37,7 +38,8 @@ def serve_prediction_stream(
 ) -> DataFrame:
     """Answer requests as they arrive against the current stored models; answers are appended once each."""
     base = _base(spark, "serve_prediction_stream", tables_dir, work_dir)
-    models = M.current_models(read_table(spark, tables_dir, MODEL_REGISTRY))
+    # the current models are chosen once per run and stored, so every micro-batch joins a plain scan
+    models = S.replace_table(M.current_models(read_table(spark, tables_dir, MODEL_REGISTRY)), f"{base}/current_models")
     answers = SR.answer_stream(stream_table(spark, tables_dir, PREDICTION_REQUESTS, max_files_per_trigger), models)
     writer = answers.writeStream.format("parquet").option("path", f"{base}/answers").outputMode("append")
     run_available(writer, f"{base}/checkpoint")
