@@ -75,13 +75,29 @@ def yearly(u: Column, config: ModelConfig = DEFAULT_CONFIG) -> Column:
     return fourier(u, "beta_yearly", config.yearly_period, config.yearly_order)
 
 
-def trend_uncertainty(t: Column) -> Column:
-    """2*S*lam^2*h^3/3: variance of future trend changes h = max(t - 1, 0) past the history."""
+UNCERTAINTY_RATE = "_trend_change_rate"
+
+
+def trend_change_rate() -> Column:
+    """2*S*lam^2/3 of a model: S changepoints, lam = mean |delta| (0 without changepoints)."""
     n_cp = F.size(F.col("changepoints")).cast("double")
     abs_sum = F.aggregate(F.col("delta"), F.lit(0.0), lambda acc, d: acc + F.abs(d))
     lam = F.when(n_cp > 0, abs_sum / n_cp).otherwise(F.lit(0.0))
+    return F.lit(2.0) * n_cp * lam * lam / F.lit(3.0)
+
+
+def with_model_constants(models: DataFrame) -> DataFrame:
+    """Add the per-model part of the interval once per model row, before models meet their days.
+
+    Scoring then evaluates no array fold over ``delta`` per scored day.
+    """
+    return models.withColumn(UNCERTAINTY_RATE, trend_change_rate())
+
+
+def trend_uncertainty(t: Column, rate: Column | None = None) -> Column:
+    """2*S*lam^2*h^3/3: variance of future trend changes h = max(t - 1, 0) past the history."""
     h = F.greatest(t - F.lit(1.0), F.lit(0.0))
-    return F.lit(2.0) * n_cp * lam * lam * h * h * h / F.lit(3.0)
+    return (trend_change_rate() if rate is None else rate) * h * h * h
 
 
 def with_trend(df: DataFrame, ds: str = "ds") -> DataFrame:
@@ -107,7 +123,8 @@ def with_point_forecast(df: DataFrame) -> DataFrame:
 def with_intervals(df: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add ``yhat_lower`` and ``yhat_upper``: noise plus future trend-change variance, normal quantile."""
     factor = F.lit(1.0) + F.col("_s")
-    var = F.col("sigma") * F.col("sigma") + factor * factor * trend_uncertainty(F.col("_t"))
+    rate = F.col(UNCERTAINTY_RATE) if UNCERTAINTY_RATE in df.columns else None
+    var = F.col("sigma") * F.col("sigma") + factor * factor * trend_uncertainty(F.col("_t"), rate)
     half = F.lit(config.z) * F.col("y_scale") * F.sqrt(var)
     return (
         df.withColumn("_half", half)
@@ -129,4 +146,4 @@ def with_forecast(df: DataFrame, ds: str = "ds", config: ModelConfig = DEFAULT_C
             .withColumn("weekly", F.col("_w"))
             .withColumn("yearly", F.col("_yr"))
         )
-    return out.drop("_t", "_g", "_w", "_yr", "_s", "_half")
+    return out.drop("_t", "_g", "_w", "_yr", "_s", "_half", UNCERTAINTY_RATE)

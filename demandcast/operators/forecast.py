@@ -32,17 +32,24 @@ def forecast_rows(
     models: DataFrame,
     periods: int = 90,
     config: ModelConfig = DEFAULT_CONFIG,
+    future_actuals: bool = True,
 ) -> DataFrame:
     """Scored rows for each ok model: its history days within ``[start_ds, end_ds]`` plus ``periods`` days.
 
     ``y`` is the day's actual from ``history``, null when the history has no
     such day; a model older than the history therefore gets actuals on some
-    of its future days. The model columns stay on the rows for the caller
-    to stamp settings from.
+    of its future days. Models fitted on this same history end on each
+    series' last day, so their future days cannot have actuals:
+    ``future_actuals=False`` then skips that second join with the history.
+    The model columns stay on the rows for the caller to stamp settings from.
     """
     ok = scorable(models)
     observed = history.join(ok, list(KEYS)).where(F.col("ds").between(F.col("start_ds"), F.col("end_ds")))
-    future = attach_actuals(future_days(ok, periods), history)
+    days = future_days(ok, periods)
+    if future_actuals:
+        future = attach_actuals(days, history)
+    else:
+        future = days.withColumn("y", F.lit(None).cast(history.schema["y"].dataType))
     rows = observed.unionByName(future.select(*observed.columns))
     return with_forecast(rows, "ds", config)
 
@@ -75,9 +82,14 @@ def forecast(
     periods: int | None = None,
     config: ModelConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """The forecast table of a training run from fitted models and the history they were fitted on."""
+    """The forecast table of a training run from fitted models and the history they were fitted on.
+
+    Future days follow each series' last history day, so their ``y`` is null.
+    """
     horizon = config.horizon if periods is None else periods
-    scored = forecast_rows(history, models.select(*KEYS, "status", *SCORING_COLUMNS), horizon, config)
+    scored = forecast_rows(
+        history, models.select(*KEYS, "status", *SCORING_COLUMNS), horizon, config, future_actuals=False
+    )
     stamped = stamp_training_date(stamp_config(scored, config), training_date)
     return to_forecast_schema(stamped)
 

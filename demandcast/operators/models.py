@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_CONFIG, ModelConfig
-from demandcast.functions.scoring import with_forecast
+from demandcast.functions.scoring import with_forecast, with_model_constants
 from demandcast.schemas import KEYS, REGISTRY_COLUMNS
 
 RECENCY = ("training_date", "saved_at", "model_id")
@@ -28,8 +28,8 @@ def current_models(registry: DataFrame, keys=KEYS) -> DataFrame:
 
 
 def scorable(models: DataFrame) -> DataFrame:
-    """Models that can be scored: status ``ok``."""
-    return models.where(F.col("status") == "ok")
+    """Models that can be scored (status ``ok``), with their per-model scoring constants."""
+    return with_model_constants(models.where(F.col("status") == "ok"))
 
 
 def publish_models(current: DataFrame, saves: DataFrame, keys=KEYS) -> DataFrame:

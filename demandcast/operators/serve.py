@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_CONFIG, ModelConfig
 from demandcast.functions.parsing import parse_date, parse_int
-from demandcast.functions.scoring import with_forecast
+from demandcast.functions.scoring import with_forecast, with_model_constants
 from demandcast.operators.models import as_of_timeline
 from demandcast.schemas import KEYS, PREDICTION_COLUMNS, SCORING_COLUMNS
 
@@ -65,7 +65,7 @@ def lookup_models(parsed: DataFrame, models: DataFrame, keys=KEYS) -> DataFrame:
     An equi-join on the series keys: requests are never multiplied because
     ``models`` holds one row per series.
     """
-    model_side = models.select(*keys, "model_id", "status", *SCORING_COLUMNS)
+    model_side = with_model_constants(models.select(*keys, "model_id", "status", *SCORING_COLUMNS))
     return parsed.join(model_side, list(keys), "left").withColumn(
         "model_id", F.when(F.col("valid"), F.col("model_id"))
     )
@@ -86,7 +86,7 @@ def score_requests_as_of(parsed: DataFrame, registry: DataFrame, config: ModelCo
         & (F.col("valid_to").isNull() | (parsed["received_at"] < F.col("valid_to")))
     )
     picked = parsed.join(intervals, on, "left").drop("_s", "_i", "valid_from", "valid_to")
-    model_side = registry.select("model_id", "status", *SCORING_COLUMNS)
+    model_side = with_model_constants(registry.select("model_id", "status", *SCORING_COLUMNS))
     matched = picked.join(model_side, "model_id", "left").withColumn(
         "model_id", F.when(F.col("valid"), F.col("model_id"))
     )
