@@ -71,21 +71,52 @@ def lookup_models(parsed: DataFrame, models: DataFrame, keys=KEYS) -> DataFrame:
     )
 
 
-def score_requests_as_of(parsed: DataFrame, registry: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Answer each request with the model that was current when it arrived.
+_DAY_MICROS = 86_400_000_000
+
+
+def _utc_day(ts: str) -> F.Column:
+    """Day number since 1970 in UTC, independent of the session time zone."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(_DAY_MICROS)).cast("bigint")
+
+
+def pick_models_as_of(parsed: DataFrame, registry: DataFrame, keys=KEYS) -> DataFrame:
+    """Each request with the ``model_id`` that was current for its series when it arrived.
 
-    The save history is first folded into per-series validity intervals, so
-    each request matches exactly one interval of its own series.
+    The save history is folded into per-series validity intervals. Requests
+    are bucketed by UTC day: the intervals overlapping each requested
+    (series, day) are found first (work bounded by days and saves, not by
+    request volume), then requests join their own (series, day) and keep the
+    one interval containing their arrival. A busy series is thereby spread
+    over its days, and a request is only compared with the intervals of its
+    own day.
     """
-    timeline = as_of_timeline(registry)
-    intervals = timeline.withColumnRenamed("store", "_s").withColumnRenamed("item", "_i")
-    on = (
-        (parsed["store"] == F.col("_s"))
-        & (parsed["item"] == F.col("_i"))
-        & (parsed["received_at"] >= F.col("valid_from"))
-        & (F.col("valid_to").isNull() | (parsed["received_at"] < F.col("valid_to")))
+    timeline = as_of_timeline(registry, keys)
+    requests = parsed.withColumn("_day", _utc_day("received_at"))
+    days = requests.where(F.col("store").isNotNull() & F.col("item").isNotNull()).select(*keys, "_day").distinct()
+    start = F.col("_day") * F.lit(_DAY_MICROS)
+    overlaps = days.join(timeline, list(keys)).where(
+        (F.unix_micros("valid_from") < start + F.lit(_DAY_MICROS))
+        & (F.col("valid_to").isNull() | (F.unix_micros("valid_to") > start))
     )
-    picked = parsed.join(intervals, on, "left").drop("_s", "_i", "valid_from", "valid_to")
+    day_intervals = overlaps.select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("_day").alias("_d"), "valid_from", "valid_to", "model_id"
+    )
+    on = [requests[k] == F.col(f"_{k}") for k in keys] + [
+        requests["_day"] == F.col("_d"),
+        requests["received_at"] >= F.col("valid_from"),
+        F.col("valid_to").isNull() | (requests["received_at"] < F.col("valid_to")),
+    ]
+    cond = on[0]
+    for extra in on[1:]:
+        cond = cond & extra
+    return requests.join(day_intervals, cond, "left").drop(
+        *[f"_{k}" for k in keys], "_d", "_day", "valid_from", "valid_to"
+    )
+
+
+def score_requests_as_of(parsed: DataFrame, registry: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Answer each request with the model that was current when it arrived (see ``pick_models_as_of``)."""
+    picked = pick_models_as_of(parsed, registry)
     model_side = with_model_constants(registry.select("model_id", "status", *SCORING_COLUMNS))
     matched = picked.join(model_side, "model_id", "left").withColumn(
         "model_id", F.when(F.col("valid"), F.col("model_id"))

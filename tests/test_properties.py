@@ -91,3 +91,34 @@ def test_series_do_not_affect_each_other(spark):
     together = fit_models(spark.createDataFrame(rows + other, schema), dt.date(2020, 1, 1)).where("store = 1").collect()[0]
     for field in ("k", "m", "sigma", "delta", "beta_weekly", "beta_yearly", "start_ds", "end_ds", "n_obs"):
         assert getattr(alone, field) == getattr(together, field)
+
+
+def test_as_of_pick_at_same_day_boundaries(spark):
+    from demandcast.operators.serve import parse_requests, pick_models_as_of
+
+    # made-up saves and requests for the test
+    ts = dt.datetime
+    saves = spark.createDataFrame(
+        [
+            (1, 1, 1, dt.date(2017, 12, 1), ts(2018, 1, 1, 10, 0)),
+            (2, 1, 1, dt.date(2017, 11, 1), ts(2018, 1, 1, 12, 0)),
+            (3, 1, 1, dt.date(2018, 1, 1), ts(2018, 1, 2, 9, 0)),
+            (4, 2, 2, dt.date(2018, 1, 1), ts(2017, 6, 1, 0, 0)),
+        ],
+        "model_id bigint, store int, item int, training_date date, saved_at timestamp",
+    )
+    requests = spark.createDataFrame(
+        [
+            (10, ts(2018, 1, 1, 9, 59), "2018-02-01", "1", "1"),
+            (11, ts(2018, 1, 1, 10, 0), "2018-02-01", "1", "1"),
+            (12, ts(2018, 1, 1, 12, 30), "2018-02-01", "1", "1"),
+            (13, ts(2018, 1, 2, 8, 0), "2018-02-01", "1", "1"),
+            (14, ts(2018, 1, 2, 9, 0), "2018-02-01", "1", "1"),
+            (15, ts(2019, 5, 5, 5, 5), "2018-02-01", "2", "2"),
+            (16, ts(2018, 1, 3, 0, 0), "2018-02-01", "9", "9"),
+            (17, ts(2018, 1, 3, 0, 0), "2018-02-01", None, "1"),
+        ],
+        "request_id bigint, received_at timestamp, date string, store string, item string",
+    )
+    picked = {r.request_id: r.model_id for r in pick_models_as_of(parse_requests(requests), saves).collect()}
+    assert picked == {10: None, 11: 1, 12: 1, 13: 1, 14: 3, 15: 4, 16: None, 17: None}
