@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from demandcast.config import DEFAULT_CONFIG, ModelConfig
 from demandcast.operators.fit import fourier_features
 from demandcast.schemas import KEYS
+from demandcast.session import ship_package
 
 _EPOCH = dt.date(1970, 1, 1)
 SAMPLED_SCHEMA = "ds date, store int, item int, yhat double, yhat_lower double, yhat_upper double"
@@ -89,6 +90,7 @@ def sampled_intervals(
 ) -> DataFrame:
     """History days plus ``periods`` future days per ok model, with simulated interval bounds."""
     spark = history.sparkSession
+    ship_package(spark)
     ok = models.where(F.col("status") == "ok").select(
         *KEYS, "start_ds", "end_ds", "y_scale", "k", "m", "sigma", "changepoints", "delta", "beta_weekly", "beta_yearly"
     )

@@ -65,3 +65,30 @@ def job_dir(spark: SparkSession, job: str, *identity: object) -> str:
     parts = [__version__, *identity]
     digest = hashlib.sha1("|".join(str(part) for part in parts).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/demandcast/{namespace}/{job}/{digest}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run per-series code.
+
+    In local mode the package is zipped once per application and added with
+    ``addPyFile``, so the workers find it whatever the working directory. On
+    a cluster, install the package on the executors or pass it to
+    ``spark-submit --py-files``; nothing is shipped from here.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+    from pathlib import Path
+
+    package = Path(__file__).resolve().parent
+    folder = Path(tempfile.mkdtemp(prefix="demandcast-pyfiles-"))
+    archive = folder / "demandcast.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*.py")):
+            zf.write(path, Path(package.name) / path.relative_to(package))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
