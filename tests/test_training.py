@@ -264,3 +264,49 @@ def test_sampled_bounds_agree_with_closed_form_on_history_days(spark, small_dir)
     ratio = (merged.yhat_upper_s - merged.yhat_lower_s) / (merged.yhat_upper_c - merged.yhat_lower_c)
     assert ratio.median() == pytest.approx(1.0, abs=0.05)
     assert np.allclose(merged.yhat_s, merged.yhat_c, rtol=1e-4, atol=1e-3)
+
+
+def test_rolling_backtest_counts_and_isolation(spark, small_dir):
+    from demandcast.plans.feed import COMPLETE_HISTORY_SQL
+
+    cutoffs = (dt.date(2017, 4, 1), dt.date(2017, 10, 1))
+    got = training.rolling_origin_backtest(spark, small_dir, cutoffs).toPandas()
+    hist = duck(small_dir).execute(COMPLETE_HISTORY_SQL).df()
+    hist["ds"] = pd.to_datetime(hist.ds)
+    expected = {}
+    for c in cutoffs:
+        ts = pd.Timestamp(c)
+        train = hist[hist.ds < ts].groupby(["store", "item"]).size()
+        test = hist[(hist.ds >= ts) & (hist.ds < ts + pd.Timedelta(days=90))].groupby(["store", "item"]).size()
+        expected.update({(c, s, i): n for (s, i), n in test.items() if train.get((s, i), 0) >= 2})
+    assert {(r.cutoff, r.store, r.item): r.n for r in got.itertuples()} == expected
+    # a cutoff's fit sees only earlier rows: it equals the single-cutoff run
+    single = training.backtest_holdout(spark, small_dir, dt.date(2017, 10, 1)).toPandas()
+    late = got[got.cutoff == dt.date(2017, 10, 1)].drop(columns="cutoff")
+    key = ["store", "item"]
+    pd.testing.assert_frame_equal(
+        late.sort_values(key).reset_index(drop=True), single.sort_values(key).reset_index(drop=True), check_exact=False
+    )
+
+
+def test_refit_changed_series(spark, small_dir):
+    from demandcast.plans.sql import CURRENT_MODELS_CTE_SQL, HISTORY_CTES_SQL
+
+    since = dt.datetime(2017, 10, 1, tzinfo=dt.timezone.utc)
+    got = training.refit_changed_series(spark, small_dir, since=since).toPandas()
+    con = duck(small_dir)
+    changed = con.execute(
+        HISTORY_CTES_SQL
+        + "SELECT DISTINCT c.store, c.item FROM complete c JOIN parsed p ON p.store = c.store AND p.item = c.item "
+        "AND p.\"date\" = c.ds WHERE p.landed_at >= TIMESTAMPTZ '2017-10-01 00:00:00+00'"
+    ).fetchall()
+    current = con.execute("WITH" + CURRENT_MODELS_CTE_SQL + "SELECT store, item, k, training_date FROM current_models").df()
+    refit = {(r.store, r.item) for r in got.itertuples() if r.refit}
+    assert refit == set(changed)
+    kept = got[~got.refit].merge(current, on=["store", "item"], suffixes=("", "_stored"))
+    assert len(kept) == len(got[~got.refit])
+    assert (kept.training_date == kept.training_date_stored).all()
+    assert np.allclose(kept.k.astype(float), kept.k_stored.astype(float), equal_nan=True)
+    everyone = set(changed) | {(r.store, r.item) for r in current.itertuples()}
+    assert {(r.store, r.item) for r in got.itertuples()} == everyone
+    assert got[got.refit].training_date.eq(dt.date(2018, 1, 1)).all()
