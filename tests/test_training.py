@@ -310,3 +310,19 @@ def test_refit_changed_series(spark, small_dir):
     everyone = set(changed) | {(r.store, r.item) for r in current.itertuples()}
     assert {(r.store, r.item) for r in got.itertuples()} == everyone
     assert got[got.refit].training_date.eq(dt.date(2018, 1, 1)).all()
+
+
+def test_workflow_failed_stage_stops_later_ones(spark, small_dir, scratch, monkeypatch):
+    from pathlib import Path
+
+    work = scratch / "failing_workflow"
+
+    def broken_fit(*args, **kwargs):
+        raise RuntimeError("fit stage failed")
+
+    monkeypatch.setattr(training, "fit_and_save", broken_fit)
+    with pytest.raises(RuntimeError, match="fit stage failed"):
+        training.run_forecast_workflow(spark, small_dir, work_dir=str(work))
+    assert (work / "landed").exists() and (work / "history").exists()
+    for later in ("models", "forecasts", "evaluation", "tracking"):
+        assert not Path(work, later).exists()
