@@ -139,3 +139,34 @@ def unanswered_requests(parsed: DataFrame, models: DataFrame) -> DataFrame:
             F.coalesce(F.max("has_model"), F.lit(False)).alias("has_model"),
         )
     )
+
+
+def stale_models(history: DataFrame, models: DataFrame, parsed: DataFrame, max_days_behind: int = 30) -> DataFrame:
+    """Series whose current ``ok`` model ends more than ``max_days_behind`` days before its last history day.
+
+    ``n_requests_since`` counts the well-formed requests for the series that
+    arrived after the model's last history day, that is, answers given from
+    a model that had not seen the latest sales.
+    """
+    last = history.groupBy(*KEYS).agg(F.max("ds").alias("last_ds"))
+    current = models.where(F.col("status") == "ok").select(*KEYS, "model_id", F.col("end_ds").alias("model_end_ds"))
+    behind = (
+        last.join(current, list(KEYS))
+        .withColumn("days_behind", F.datediff("last_ds", "model_end_ds"))
+        .where(F.col("days_behind") > max_days_behind)
+    )
+    asked = parsed.where(F.col("valid")).select(*KEYS, F.to_date("received_at").alias("_day"))
+    since = (
+        asked.join(behind.select(*KEYS, "model_end_ds"), list(KEYS))
+        .where(F.col("_day") > F.col("model_end_ds"))
+        .groupBy(*KEYS)
+        .agg(F.count(F.lit(1)).alias("n_requests_since"))
+    )
+    return behind.join(since, list(KEYS), "left").select(
+        *KEYS,
+        "model_id",
+        "model_end_ds",
+        "last_ds",
+        "days_behind",
+        F.coalesce(F.col("n_requests_since"), F.lit(0)).cast("bigint").alias("n_requests_since"),
+    )
