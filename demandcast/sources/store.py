@@ -132,10 +132,6 @@ def append_new_rows(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     return read_batches(spark, path, df.schema)
 
 
-def with_literal_date(df: DataFrame, name: str, value: dt.date | None) -> DataFrame:
-    """Add a date column fixed to ``value``, or today's date when it is None."""
-    return df.withColumn(name, F.lit(value) if value is not None else F.current_date())
-
 
 def write_forecasts(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Replace the forecast table at ``path`` (the 14 forecast columns)."""
