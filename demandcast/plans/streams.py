@@ -104,8 +104,8 @@ def stream_feed_validation(
     parsed = _land_once_stream(spark, tables_dir, max_files_per_trigger)
     writer = parsed.writeStream.foreachBatch(SF.validation_writer(f"{base}/clean", f"{base}/quarantine"))
     run_available(writer, f"{base}/checkpoint")
-    clean = _read_or_empty(spark, f"{base}/clean")
-    quarantine = _read_or_empty(spark, f"{base}/quarantine")
+    clean = S.read_if_exists(spark, f"{base}/clean")
+    quarantine = S.read_if_exists(spark, f"{base}/quarantine")
     out = []
     if clean is not None:
         out.append(clean.select("file_name", "line_no", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")))
@@ -119,17 +119,6 @@ def stream_feed_validation(
     return result
 
 
-def _read_or_empty(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
-
-
 _BREACH_SCHEMA = T.StructType(
     [
         T.StructField("training_date", T.DateType()),

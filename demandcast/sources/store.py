@@ -37,6 +37,11 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
         return None
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there."""
+    return _read_or_none(spark, path)
+
+
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
     """Batch numbers recorded in the table's commit log, ascending."""
     log = _read_or_none(spark, f"{table}/{_COMMITS}", _COMMIT_SCHEMA)
