@@ -191,15 +191,17 @@ def history_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFr
 
 LATE_LINE_REPORT_SQL = HISTORY_CTES_SQL + """
 , months AS (
-    SELECT make_date(CAST(regexp_extract(file_name, '([0-9]{4})([0-9]{2})\\.csv$', 1) AS INTEGER),
-                     CAST(regexp_extract(file_name, '([0-9]{4})([0-9]{2})\\.csv$', 2) AS INTEGER), 1) AS file_month,
+    SELECT CASE WHEN TRY_CAST(regexp_extract(file_name, '([0-9]{4})([0-9]{2})\\.csv$', 2) AS INTEGER) BETWEEN 1 AND 12
+                THEN make_date(TRY_CAST(regexp_extract(file_name, '([0-9]{4})([0-9]{2})\\.csv$', 1) AS INTEGER),
+                               TRY_CAST(regexp_extract(file_name, '([0-9]{4})([0-9]{2})\\.csv$', 2) AS INTEGER), 1)
+           END AS file_month,
            "date"
     FROM parsed WHERE "date" IS NOT NULL
 )
 SELECT file_month, COUNT(*) AS n_lines,
        COUNT(*) FILTER (WHERE "date" < file_month) AS late_lines,
        CAST(MAX(CASE WHEN "date" < file_month THEN file_month - "date" END) AS INTEGER) AS max_days_late
-FROM months GROUP BY file_month
+FROM months WHERE file_month IS NOT NULL GROUP BY file_month
 """
 
 

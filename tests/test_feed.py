@@ -52,3 +52,21 @@ def test_landing_later_deliveries_adds_only_new_files(spark, small_dir, scratch)
     again = feed.land_files(feed_df, log, path)
     assert 0 < first < full.count() == again.count()
     assert_frames_match(full, duck(small_dir), feed.LAND_SALES_FILES_SQL)
+
+
+def test_late_lines_with_odd_file_names(spark):
+    import datetime as dt
+
+    from demandcast.operators.profiles import late_line_report
+
+    # made-up parsed lines for the test: one late line, one on time, a file name without a month, a bad month
+    rows = [
+        ("pos_1_1_201603.csv", dt.date(2016, 2, 27)),
+        ("pos_1_1_201603.csv", dt.date(2016, 3, 5)),
+        ("pos_1_1_201603.csv", None),
+        ("notes.csv", dt.date(2016, 3, 5)),
+        ("pos_1_1_201613.csv", dt.date(2016, 3, 5)),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, date date")
+    got = [r.asDict() for r in late_line_report(df).collect()]
+    assert got == [{"file_month": dt.date(2016, 3, 1), "n_lines": 2, "late_lines": 1, "max_days_late": 3}]
