@@ -81,9 +81,10 @@ def validate_models(registry: DataFrame) -> DataFrame:
 
 def forecast_days(models: DataFrame, periods: int) -> DataFrame:
     """Every calendar day from each model's ``start_ds`` to ``periods`` days past its ``end_ds``."""
-    return models.withColumn(
-        "ds", F.explode(F.sequence(F.col("start_ds"), F.date_add(F.col("end_ds"), periods)))
-    )
+    last = F.date_add(F.col("end_ds"), periods)
+    # sequence() counts down when the end precedes the start; such a model has no days
+    days = F.when(F.col("start_ds") <= last, F.sequence(F.col("start_ds"), last))
+    return models.withColumn("ds", F.explode(days))
 
 
 def forecast_components(models: DataFrame, periods: int = 90, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:

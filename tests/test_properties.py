@@ -122,3 +122,12 @@ def test_as_of_pick_at_same_day_boundaries(spark):
     )
     picked = {r.request_id: r.model_id for r in pick_models_as_of(parse_requests(requests), saves).collect()}
     assert picked == {10: None, 11: 1, 12: 1, 13: 1, 14: 3, 15: 4, 16: None, 17: None}
+
+
+def test_model_with_end_before_start_gets_no_days(spark):
+    from demandcast.operators.models import forecast_days
+
+    # a made-up inconsistent model row for the test
+    df = spark.createDataFrame([(1, dt.date(2017, 6, 1), dt.date(2017, 1, 1))], "model_id bigint, start_ds date, end_ds date")
+    assert forecast_days(df, 90).count() == 0
+    assert forecast_days(df, 200).count() == 200 - 151 + 1
