@@ -60,3 +60,17 @@ def test_stream_in_batches_with_restart_equals_batch(spark, odd_dir, name, strea
     # running again with nothing new changes nothing
     again = job(spark, str(folder), work_dir=work)
     assert again.count() == result.count()
+
+
+def test_stream_with_rocksdb_state_store(spark, odd_dir):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        folder, files = split_tables(odd_dir, "sales_feed", parts=3)
+        deliver(files, folder)
+        work = tempfile.mkdtemp(prefix="rocksdb-")
+        result = streams.stream_daily_history(spark, str(folder), work_dir=work, max_files_per_trigger=1)
+        assert_frames_match(result, duck(odd_dir), feed.COMPLETE_HISTORY_SQL)
+    finally:
+        spark.conf.set(key, before)
