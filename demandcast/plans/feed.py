@@ -128,7 +128,7 @@ def land_files(feed: DataFrame, log: DataFrame, path: str) -> DataFrame:
     try:
         if not todo.isEmpty():
             lines = feed.join(todo.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_semi")
-            fresh = landing.parse_sales_lines(lines).dropDuplicates(["file_name", "line_no"])
+            fresh = landing.drop_repeated_lines(landing.parse_sales_lines(lines))
             S.append_batch(fresh, path, manifest=todo.select(*_LANDED_FILES.fieldNames()))
     finally:
         todo.unpersist()

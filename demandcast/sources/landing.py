@@ -82,7 +82,18 @@ def land_once_lines(sales_feed: DataFrame, landing_log: DataFrame) -> DataFrame:
     """
     chosen = chosen_deliveries(landing_log).select("file_name", "landed_at")
     kept = sales_feed.join(chosen, ["file_name", "landed_at"], "left_semi")
-    return parse_sales_lines(kept).dropDuplicates(["file_name", "line_no"])
+    return drop_repeated_lines(parse_sales_lines(kept))
+
+
+def drop_repeated_lines(lines: DataFrame) -> DataFrame:
+    """Keep each ``(file_name, line_no)`` once.
+
+    Repeats are rare (deliveries loaded twice), so a map-side partial
+    aggregate would hash nearly every line without removing any. The lines
+    are hash-partitioned on the line key first, and the de-duplication runs
+    after the shuffle, in parallel reduce tasks.
+    """
+    return lines.repartition("file_name", "line_no").dropDuplicates(["file_name", "line_no"])
 
 
 def parse_sales_lines(lines: DataFrame) -> DataFrame:
