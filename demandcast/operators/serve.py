@@ -145,8 +145,8 @@ def stale_models(history: DataFrame, models: DataFrame, parsed: DataFrame, max_d
     """Series whose current ``ok`` model ends more than ``max_days_behind`` days before its last history day.
 
     ``n_requests_since`` counts the well-formed requests for the series that
-    arrived after the model's last history day, that is, answers given from
-    a model that had not seen the latest sales.
+    arrived (UTC day) after the model's last history day, that is, answers
+    given from a model that had not seen the latest sales.
     """
     last = history.groupBy(*KEYS).agg(F.max("ds").alias("last_ds"))
     current = models.where(F.col("status") == "ok").select(*KEYS, "model_id", F.col("end_ds").alias("model_end_ds"))
@@ -155,7 +155,7 @@ def stale_models(history: DataFrame, models: DataFrame, parsed: DataFrame, max_d
         .withColumn("days_behind", F.datediff("last_ds", "model_end_ds"))
         .where(F.col("days_behind") > max_days_behind)
     )
-    asked = parsed.where(F.col("valid")).select(*KEYS, F.to_date("received_at").alias("_day"))
+    asked = parsed.where(F.col("valid")).select(*KEYS, F.date_from_unix_date(_utc_day("received_at")).alias("_day"))
     since = (
         asked.join(behind.select(*KEYS, "model_end_ds"), list(KEYS))
         .where(F.col("_day") > F.col("model_end_ds"))
