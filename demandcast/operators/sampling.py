@@ -55,17 +55,19 @@ def sample_intervals(pdf: pd.DataFrame, n_samples: int, config: ModelConfig) ->
     rng = np.random.default_rng(seed)
     horizon_end = float(t.max())
     lam = float(np.mean(np.abs(delta))) + 1e-8 if delta.size else 1e-8
-    samples = np.empty((n_samples, len(t)))
-    for i in range(n_samples):
-        extra = 0.0
-        if horizon_end > 1.0 and cp.size:
-            n_new = rng.poisson(cp.size * (horizon_end - 1.0))
-            if n_new:
-                new_cp = 1.0 + rng.random(n_new) * (horizon_end - 1.0)
-                new_delta = rng.laplace(0.0, lam, n_new)
-                extra = np.maximum(t[:, None] - new_cp[None, :], 0.0) @ new_delta
-        trend = base_trend + extra
-        samples[i] = y_scale * trend * (1.0 + s) + rng.normal(0.0, sigma, len(t)) * y_scale
+    # every sample at once: noise on all days, new trend changes only past the history (t > 1)
+    samples = y_scale * base_trend * (1.0 + s) + rng.normal(0.0, sigma, (n_samples, len(t))) * y_scale
+    future = np.flatnonzero(t > 1.0)
+    if horizon_end > 1.0 and cp.size and future.size:
+        counts = rng.poisson(cp.size * (horizon_end - 1.0), n_samples)
+        width = int(counts.max())
+        if width:
+            new_cp = 1.0 + rng.random((n_samples, width)) * (horizon_end - 1.0)
+            new_delta = rng.laplace(0.0, lam, (n_samples, width))
+            new_delta[np.arange(width)[None, :] >= counts[:, None]] = 0.0
+            hinge = np.maximum(t[future][None, :, None] - new_cp[:, None, :], 0.0)
+            extra = np.einsum("sdj,sj->sd", hinge, new_delta)
+            samples[:, future] += y_scale * extra * (1.0 + s[future])[None, :]
     alpha = (1.0 - config.interval_width) / 2.0
     lower, upper = np.quantile(samples, [alpha, 1.0 - alpha], axis=0)
     return pd.DataFrame(

@@ -255,14 +255,20 @@ def test_read_sales_csv_keeps_bad_rows(spark, scratch):
     assert got == [("2020-01-01", 7), ("2020-01-06", -2), ("2020-01-07", 0)]
 
 
-def test_sampled_bounds_agree_with_closed_form_on_history_days(spark, small_dir):
-    """On history days both intervals come from the noise alone, so their widths should agree."""
+def test_sampled_bounds_agree_with_closed_form(spark, small_dir):
+    """Simulated and closed-form intervals describe the same process, so their widths agree.
+
+    On history days both come from the noise alone; on future days the
+    closed form is a normal approximation of the simulated trend changes.
+    """
     sampled = training.sampled_intervals(spark, small_dir, n_samples=1000).toPandas()
-    closed = training.train_forecasts(spark, small_dir).where("y IS NOT NULL").toPandas()
+    closed = training.train_forecasts(spark, small_dir).toPandas()
     merged = sampled.merge(closed, on=["store", "item", "ds"], suffixes=("_s", "_c"))
     assert len(merged) == len(closed)
     ratio = (merged.yhat_upper_s - merged.yhat_lower_s) / (merged.yhat_upper_c - merged.yhat_lower_c)
-    assert ratio.median() == pytest.approx(1.0, abs=0.05)
+    history_days = merged.y.notna()
+    assert ratio[history_days].median() == pytest.approx(1.0, abs=0.05)
+    assert ratio[~history_days].median() == pytest.approx(1.0, abs=0.1)
     assert np.allclose(merged.yhat_s, merged.yhat_c, rtol=1e-4, atol=1e-3)
 
 
