@@ -40,7 +40,7 @@ def _seasonality(u: np.ndarray, weekly: np.ndarray, yearly: np.ndarray, config:
 def sample_intervals(pdf: pd.DataFrame, n_samples: int, config: ModelConfig) -> pd.DataFrame:
     """Point forecast and sampled bounds for every day of one series."""
     first = pdf.iloc[0]
-    days = np.array([(d - _EPOCH).days for d in pdf["ds"]], dtype=np.int64)
+    days = np.asarray(pdf["ds"].to_numpy(), dtype="datetime64[D]").astype(np.int64)
     start = (first["start_ds"] - _EPOCH).days
     end = (first["end_ds"] - _EPOCH).days
     t = (days - start) / float(end - start)
