@@ -26,12 +26,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a file stream: every new ``<name>*.parquet`` file in the folder is new input.
+    """Read a table as a file stream: each new ``<name>.parquet`` or ``<name>-<part>.parquet`` file is new input.
 
     The schema is taken from the files present now, so the stream starts
     with a fixed schema as Structured Streaming requires.
     """
-    pattern = f"{name}*.parquet"
+    pattern = "{" + f"{name}.parquet,{name}-*.parquet" + "}"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(tables_dir.rstrip("/")).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
