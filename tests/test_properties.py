@@ -131,3 +131,28 @@ def test_model_with_end_before_start_gets_no_days(spark):
     df = spark.createDataFrame([(1, dt.date(2017, 6, 1), dt.date(2017, 1, 1))], "model_id bigint, start_ds date, end_ds date")
     assert forecast_days(df, 90).count() == 0
     assert forecast_days(df, 200).count() == 200 - 151 + 1
+
+
+def _scans(df) -> list[str]:
+    plan = _plan(df)
+    return [line for line in plan.split("\n") if "FileScan parquet" in line]
+
+
+def test_evaluation_filter_and_columns_reach_the_scan(spark, small_dir):
+    from demandcast.operators import evaluate
+    from demandcast.sources.tables import read_table
+
+    archive_df = read_table(spark, small_dir, "forecast_archive")
+    scans = _scans(evaluate.evaluate_forecasts(archive_df))
+    assert len(scans) == 1
+    assert "LessThan(ds,2018-01-01)" in scans[0]
+    read = scans[0].split("ReadSchema: ")[1]
+    assert "yhat_upper" not in read and "growth" not in read and "yhat" in read
+
+
+def test_serving_reads_only_needed_model_columns(spark, small_dir):
+    scans = [s for s in _scans(models.serve_predictions(spark, small_dir)) if "model_registry" in s]
+    assert scans
+    for scan in scans:
+        read = scan.split("ReadSchema: ")[1]
+        assert "interval_width" not in read and "n_obs" not in read
