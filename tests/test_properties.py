@@ -156,3 +156,15 @@ def test_serving_reads_only_needed_model_columns(spark, small_dir):
     for scan in scans:
         read = scan.split("ReadSchema: ")[1]
         assert "interval_width" not in read and "n_obs" not in read
+
+
+def test_positions_equal_sorted_rank_across_partitions(spark):
+    from demandcast.operators.ordering import with_position
+
+    rng = np.random.default_rng(11)
+    keys = rng.choice(10_000_000, size=5000, replace=False)
+    rows = [(int(k) % 97, int(k) // 97, int(k)) for k in keys]
+    df = spark.createDataFrame(rows, "a int, b int, c long").repartition(5)
+    got = with_position(df, ["a", "b"], partitions=7).toPandas()
+    expected = got.sort_values(["a", "b"]).reset_index(drop=True)
+    assert (expected["position"].to_numpy() == np.arange(1, len(rows) + 1)).all()
