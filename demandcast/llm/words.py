@@ -66,11 +66,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Split texts at runs of ASCII white space; with ``fold_case``, A-Z and a-z hash alike."""
+def split_words(texts: pa.Array, fold_case: bool = False, separators: bytes = WHITE_SPACE) -> Words:
+    """Split texts at runs of separator bytes; with ``fold_case``, A-Z and a-z hash alike."""
     data, offsets = text_bytes(texts)
     inside = np.ones(256, bool)
-    inside[list(WHITE_SPACE)] = False
+    inside[list(separators)] = False
     inside = inside[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -79,11 +79,20 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _powers(max(BLOCK_BYTES, 1 << max(len(data), 1).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(fold_case)[data] * up[: len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start])
-    return Words(data, start, end, np.searchsorted(start, offsets), hashes)
+    spans = SpanHashes(data, fold_case)
+    return Words(data, start, end, np.searchsorted(start, offsets), spans.of(start, end))
+
+
+class SpanHashes:
+    """Hashes of any spans of bytes, each in constant time; equal spans have equal hashes."""
+
+    def __init__(self, data: np.ndarray, fold_case: bool = False) -> None:
+        up, self._down = _powers(max(BLOCK_BYTES, 1 << max(len(data), 1).bit_length()))
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_byte_values(fold_case)[data] * up[: len(data)], out=self._sums[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * self._down[start])
 
 
 def chain_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
