@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.text import fold_ascii, saved, text_key, whole
+from demandcast.llm.text import fold_ascii, same_text, saved, text_key, whole
 from demandcast.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -108,8 +108,9 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
         .distinct()
     )
-    suspects = docs.join(suspects, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text")))
-    suspects = suspects.select(F.col("_id"), F.col("_text"), folded_words("text").alias("words"))
+    texts_only = docs.select("doc_id", "text")
+    suspects = texts_only.join(suspects, same_text(texts_only, suspects))
+    suspects = suspects.select("_id", "_text", folded_words("text").alias("words"))
     found = reduce(DataFrame.union, [windows(suspects, length, "_id", "_text") for length in lengths])
     wanted = reduce(
         DataFrame.union, [windows(texts.where(F.col("length") == length), length, "words_key") for length in lengths]
@@ -155,8 +156,7 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no window of any benchmark item, with the columns of ``docs``."""
     found = contaminated_words(docs, benchmark).where("contaminated")
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text"))
-    return docs.join(found, same, "left_anti")
+    return docs.join(found, same_text(docs, found), "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,6 +151,10 @@ class LanguageModel:
     chances: np.ndarray  # by piece and language
 
 
+def has_letter(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
+
+
 def held_out(doc_id: str) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % HELD_OUT_ONE_IN == 0
 
@@ -183,22 +187,19 @@ def learn_languages(docs: DataFrame, pieces: Pieces, sample_docs: int = 1000) ->
     return LanguageModel([row.name for row in rows], pieces, np.ascontiguousarray(chances))
 
 
-def score_texts(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    names = pa.array([*model.names, UNKNOWN])
-    for batch in blocks(batches):
-        words, number, text = distinct_words(batch["text"])
-        logs = np.zeros((len(words), len(model.names)))
-        for part in slices(words):
-            lattice = Lattice(words[part], model.pieces)
-            logs[part] = np.log(lattice.totals(lattice.forward(model.chances)))
-        sums = [np.bincount(text, logs[number, k], batch.num_rows) for k in range(len(model.names))]
-        sums = np.stack([*sums, np.full(batch.num_rows, -np.inf)], 1)
-        known = np.asarray(batch["has_letter"]) & bool(model.names)
-        best = np.where(known, sums.argmax(1), len(model.names))
-        score = np.where(known, 1 / np.exp(sums - np.where(known, sums.max(1), 0)[:, None]).sum(1).clip(1), 0)
-        yield pa.record_batch(
-            [batch["doc_id"], names.take(pa.array(best)), pa.array(score)], ["doc_id", "lang_pred", "score"]
-        )
+def score_texts(texts: pa.Array, has_letter: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the best language of each lower-case text, the number after the last for none, and its score."""
+    words, number, text = distinct_words(texts)
+    logs = np.zeros((len(words), len(model.names)))
+    for part in slices(words):
+        lattice = Lattice(words[part], model.pieces)
+        logs[part] = np.log(lattice.totals(lattice.forward(model.chances)))
+    sums = [np.bincount(text, logs[number, k], len(texts)) for k in range(len(model.names))]
+    sums = np.stack([*sums, np.full(len(texts), -np.inf)], 1)
+    known = np.asarray(has_letter) & bool(model.names)
+    best = np.where(known, sums.argmax(1), len(model.names))
+    score = np.where(known, 1 / np.exp(sums - np.where(known, sums.max(1), 0)[:, None]).sum(1).clip(1), 0)
+    return best, score
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -211,11 +212,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     count. An empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
-    text = F.lower(F.col("text")).alias("text")
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, letters).mapInArrow(
-        lambda batches: score_texts(batches, model), "doc_id long, lang_pred string, score double"
-    )
+    names = pa.array([*model.names, UNKNOWN])
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            best, score = score_texts(batch["text"], batch["has_letter"], model)
+            yield pa.record_batch(
+                [batch["doc_id"], names.take(pa.array(best)), pa.array(score)], ["doc_id", "lang_pred", "score"]
+            )
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"), has_letter("text"))
+    return rows.mapInArrow(identify, "doc_id long, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -227,5 +234,12 @@ def document_languages(spark: SparkSession, tables_dir: str, vocabulary: str | N
 
 def documents_in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose language can be told, with the columns of ``docs``."""
-    unknown = identify_languages(docs, model).where(F.col("lang_pred") == UNKNOWN)
-    return docs.join(unknown.select(F.col("doc_id").alias("_id")), docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    ship_package(docs.sparkSession)
+    lowered = "_".join(["lower", *docs.columns])  # unlike any column of the table
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, text=lowered):
+            best, _ = score_texts(batch[lowered], batch[batch.num_columns - 1], model)
+            yield batch.select(range(batch.num_columns - 2)).filter(pa.array(best < len(model.names)))
+
+    return docs.select("*", F.lower("text").alias(lowered), has_letter("text")).mapInArrow(choose, docs.schema)

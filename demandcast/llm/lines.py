@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.text import saved, text_key, whole
+from demandcast.llm.text import same_text, saved, text_key, whole
 from demandcast.sources.tables import read_table
 
 WINDOW_LINES = 3
@@ -56,8 +56,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy("_id", "_text")
         .agg(F.collect_set("line").alias("covered"))
     )
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text"))
-    rows = docs.select("doc_id", "text").join(covered, same, "left").withColumn("lines", F.split("text", "\n", -1))
+    rows = docs.select("doc_id", "text")
+    rows = rows.join(covered, same_text(rows, covered), "left").withColumn("lines", F.split("text", "\n", -1))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     kept = F.transform(F.array_except(numbers, F.col("covered")), lambda i: F.col("lines")[i])
     return rows.select(

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.text import saved, text_key, words
+from demandcast.llm.text import same_text, saved, text_key, words
 from demandcast.sources.tables import read_table
 
 #: Documents that one sorted slice of a queue holds on average.
@@ -132,16 +132,10 @@ def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), F.col("source").alias("_source"))
         .agg(F.max("copies").alias("_copies"))
     )
-    same = (
-        docs["doc_id"].eqNullSafe(F.col("_id"))
-        & docs["source"].eqNullSafe(F.col("_source"))
-        & (F.xxhash64(docs["text"]) == F.col("_text"))
-    )
-    return (
-        docs.join(taken, same)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*(docs[name] for name in docs.columns))
-    )
+    rows = docs.join(taken, same_text(docs, taken) & docs["source"].eqNullSafe(taken["_source"]))
+    return rows.select(
+        *(docs[name] for name in docs.columns), F.explode(F.sequence(F.lit(1), taken["_copies"])).alias("_copy")
+    ).select(*(docs[name] for name in docs.columns))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.text import saved, text_key
+from demandcast.llm.text import same_text, saved, text_key
 from demandcast.llm.words import Words, blocks, chain_hashes, mix, split_words
 from demandcast.session import ship_package
 from demandcast.sources.tables import read_table
@@ -215,8 +215,7 @@ def distinct_documents(docs: DataFrame, **options: int) -> DataFrame:
     """One document of each group of near duplicates, with the columns of ``docs``."""
     gone = near_duplicates(docs, **options).where("not kept")
     gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text"))
-    return docs.join(gone, same, "left_anti")
+    return docs.join(gone, same_text(docs, gone), "left_anti")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

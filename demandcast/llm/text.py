@@ -42,3 +42,8 @@ def fold_ascii(text: Column) -> Column:
 def text_key(text: str) -> Column:
     """Tells apart rows that share an id but not a text."""
     return F.xxhash64(F.col(text))
+
+
+def same_text(docs: DataFrame, found: DataFrame) -> Column:
+    """Join condition: a document and the row of ``found`` with its id (``_id``) and text key (``_text``)."""
+    return docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_text"])
