@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.llm.text import saved
 from demandcast.llm.words import SpanHashes, blocks, split_words
 from demandcast.session import ship_package
 from demandcast.sources.tables import read_table
@@ -167,7 +168,8 @@ def learn_languages(docs: DataFrame, pieces: Pieces, sample_docs: int = 1000) ->
     """
     ship_package(docs.sparkSession)
     labelled = docs.where("lang is not null and text is not null")
-    sizes = labelled.groupBy(F.col("lang").alias("name")).count()
+    # Written first, one row per language is small enough to filter each text where it is read.
+    sizes = saved(labelled.groupBy(F.col("lang").alias("name")).count(), "language-sizes")
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.col("count") < sample_docs * (1 << 20)
 
     def fit(group: pa.Table) -> pa.Table:
