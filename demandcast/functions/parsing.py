@@ -17,8 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text shapes accepted before conversion: ISO day, and a signed run of ASCII digits.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# ``\z`` is the very end; ``$`` would let a final line break through.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

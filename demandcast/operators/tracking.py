@@ -35,13 +35,13 @@ def ensure_experiment(registry: DataFrame, name: str) -> DataFrame:
 
     Output: one row ``name, experiment_id, artifact_location, reused``. A
     deleted experiment is never reused. The new id is a hash of the name,
-    which is checked against the registry.
+    numbered on if the registry has ids made from it already.
     """
     match = (F.col("name") == F.lit(name)) & (F.col("lifecycle_stage") == "active")
     found = registry.agg(
         F.max_by(F.struct("experiment_id", "artifact_location"), F.when(match, F.col("created_at"))).alias("_e"),
         F.count_if(match).alias("_n"),
-        F.count_if(F.col("experiment_id") == experiment_id_for(name)).alias("_taken"),
+        F.count_if(F.col("experiment_id").startswith(experiment_id_for(name))).alias("_taken"),
     )
     new_id = F.when(F.col("_taken") == 0, experiment_id_for(name)).otherwise(
         F.concat(experiment_id_for(name), F.lit("-"), F.col("_taken").cast("string"))

@@ -353,7 +353,8 @@ def run_records(spark: SparkSession, tables_dir: str, experiment: str = DEFAULT_
     """One tracking run per evaluated run and series, with a stable id; only new runs are appended."""
     evaluation = E.evaluation_metrics(_archive(spark, tables_dir))
     runs = TR.run_records(evaluation, experiment)
-    return S.append_new_rows(runs, f"{job_dir(spark, 'run_records', tables_dir)}/runs", ["run_id"])
+    stored = S.append_new_rows(runs, f"{job_dir(spark, 'run_records', tables_dir)}/runs", ["run_id"])
+    return stored.where(F.col("experiment") == experiment)
 
 
 METRIC_RECORDS_SQL = ARCHIVE_CTES_SQL + """

@@ -15,6 +15,7 @@ reuses the batch number. The commit log holds one tiny row per run.
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,10 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
         df = reader.parquet(path)
         df.schema  # resolves the path now
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it yet
+            return None
+        raise
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -107,14 +110,16 @@ def read_manifest(spark: SparkSession, table: str, schema: T.StructType) -> Data
 
 
 def replace_table(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table.
+    """Write ``df`` as the newest version of the table at ``path`` and return that version.
 
+    Earlier versions stay, so frames that still read them keep working and a
+    write that stops part way changes nothing.
     Writing in parallel is the default; ``single_file`` folds the output into
     one file for small tables that a person downloads.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    batch = append_batch(out, path)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/batch={batch:06d}")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -149,7 +154,7 @@ def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
     """Stored forecasts with the one shared 14-column schema, ``training_date`` included."""
     from demandcast.schemas import FORECAST_SCHEMA
 
-    return spark.read.schema(FORECAST_SCHEMA).parquet(path)
+    return read_latest_batch(spark, path, FORECAST_SCHEMA)
 
 
 def write_evaluation(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
@@ -168,17 +173,18 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     """The model table saved at ``path``."""
     from demandcast.schemas import MODEL_SCHEMA
 
-    return spark.read.schema(MODEL_SCHEMA).parquet(path)
+    return read_latest_batch(spark, path, MODEL_SCHEMA)
 
 
 def write_checked(checked: DataFrame, path: str, flag: str = "valid") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write checked rows in one pass as two tables: ``<path>/<flag>=true`` and ``<path>/<flag>=false``.
+    """Write checked rows in one pass as two tables, ``<flag>=true`` and ``<flag>=false``, in a new folder under ``path``.
 
     Returns ``(all_rows, accepted, rejected)`` read back from storage, so the
     check runs once however the results are used afterwards.
     """
     spark = checked.sparkSession
-    checked.write.mode("overwrite").partitionBy(flag).parquet(path)
+    path = f"{path}/{uuid4().hex}"
+    checked.write.partitionBy(flag).parquet(path)
     schema = T.StructType([f for f in checked.schema.fields if f.name != flag])
     accepted = read_or_empty(spark, f"{path}/{flag}=true", schema)
     rejected = read_or_empty(spark, f"{path}/{flag}=false", schema)

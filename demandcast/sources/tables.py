@@ -26,17 +26,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a file stream: each new ``<name>.parquet`` or ``<name>-<part>.parquet`` file is new input.
+    """Read a table as a file stream: new files in the folder ``<name>.parquet``, or new files ``<name>-<part>.parquet``.
 
     The schema is taken from the files present now, so the stream starts
     with a fixed schema as Structured Streaming requires.
     """
-    pattern = "{" + f"{name}.parquet,{name}-*.parquet" + "}"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(tables_dir.rstrip("/")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    path = f"{tables_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir.rstrip("/"))
+    return reader.parquet(path)
 
 
 def register_views(**tables: DataFrame) -> None:

@@ -190,14 +190,38 @@ def test_train_forecasts_shape_and_bounds(spark, small_dir):
     assert out.where("y IS NULL").count() == 90 * len(fitted)
 
 
-def test_fit_models_restart_fits_only_missing(spark, small_dir):
+def test_fit_models_restart_fits_only_missing(spark, small_dir, monkeypatch):
     day = dt.date(2018, 2, 2)
-    part = training.fit_models(spark, small_dir, training_date=day, waves=4, max_waves=1)
+    append, saved = training.S.append_batch, []
+
+    def stop_after_first_wave(df, path, *more):
+        if "/models" in path:
+            if saved:
+                raise RuntimeError("stopped")
+            saved.append(path)
+        return append(df, path, *more)
+
+    monkeypatch.setattr(training.S, "append_batch", stop_after_first_wave)
+    with pytest.raises(RuntimeError, match="stopped"):
+        training.fit_models(spark, small_dir, training_date=day, waves=4)
+    monkeypatch.undo()
     full = training.fit_models(spark, small_dir, training_date=day, waves=4)
+    batches = training.S.committed_batches(spark, saved[0])
     again = training.fit_models(spark, small_dir, training_date=day, waves=4)
-    assert 0 < part.count() <= full.count() == again.count()
-    assert full.select("store", "item").distinct().count() == full.count()
-    assert full.schema == MODEL_SCHEMA
+    assert training.S.committed_batches(spark, saved[0]) == batches
+    assert full.count() == again.count() == full.select("store", "item").distinct().count()
+    assert full.columns == MODEL_SCHEMA.fieldNames()
+
+
+def test_changed_history_is_fitted_again(spark, scratch):
+    day, path = dt.date(2018, 1, 1), str(scratch / "refit")
+    rows = [(1, item, dt.date(2017, 1, 1) + dt.timedelta(days=k), 5 + k % 7) for item in (1, 2) for k in range(60)]
+    history = spark.createDataFrame(rows, "store int, item int, ds date, y long")
+    early = history.where("item = 2 or ds < date'2017-02-01'")
+    assert {(r.item, r.n_obs) for r in training.fit_and_save(early, path, day).collect()} == {(1, 31), (2, 60)}
+    assert {(r.item, r.n_obs) for r in training.fit_and_save(history, path, day).collect()} == {(1, 60), (2, 60)}
+    sizes = [spark.read.parquet(f"{path}/batch={b:06d}").count() for b in training.S.committed_batches(spark, path)]
+    assert sizes == [2, 1]  # only the changed series was fitted again
 
 
 def test_workflow_rerun_is_idempotent(spark, small_dir, scratch):
