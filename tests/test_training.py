@@ -356,3 +356,14 @@ def test_workflow_failed_stage_stops_later_ones(spark, small_dir, scratch, monke
     assert (work / "landed").exists() and (work / "history").exists()
     for later in ("models", "forecasts", "evaluation", "tracking"):
         assert not Path(work, later).exists()
+
+
+def test_served_answers_equal_the_forecasts(spark, small_dir):
+    day = dt.date(2018, 1, 1)
+    answers = training.train_and_serve(spark, small_dir, day)
+    forecasts = training.train_forecasts(spark, small_dir, day)
+    assert answers.count() == spark.read.parquet(f"{small_dir}/prediction_requests.parquet").count()
+    assert answers.where("(status = 'ok') != (yhat is not null)").count() == 0
+    both = answers.where("status = 'ok'").join(forecasts.select("store", "item", "ds", F.col("yhat").alias("f")), ["store", "item", "ds"])
+    assert both.count() > 0
+    assert both.where("abs(yhat - f) > 1e-4 * greatest(1, abs(f))").count() == 0
