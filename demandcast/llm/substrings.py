@@ -28,6 +28,8 @@ from demandcast.session import ship_package
 from demandcast.sources.tables import read_table
 
 WINDOW_WORDS = 20
+#: Bytes of texts whose repeats are settled together before anything is sent.
+RUN_BYTES = 4 << 20
 #: Letters that make a prefix long enough, and the most words it may take.
 PREFIX_LETTERS, PREFIX_WORDS = 24, 8
 #: Id that stands for null: it comes after every other.
@@ -77,7 +79,7 @@ def repeats(keys: np.ndarray, ids: np.ndarray, pos: np.ndarray) -> np.ndarray:
 
 def suffix_runs(batches: Iterator[pa.RecordBatch], window: int, parts: int) -> Iterator[pa.RecordBatch]:
     """For each block of texts, its suffixes by group, and a row about its documents for the end."""
-    for batch in blocks(batches):
+    for batch in blocks(batches, limit=RUN_BYTES):
         words = split_words(batch["text"])
         ids = np.asarray(batch["doc_id"].fill_null(NO_ID))
         texts = np.asarray(batch["text_key"])

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C13  # odd, 3 modulo 8: its powers stay far apart modulo 2**64
 
@@ -27,7 +27,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64."""
     up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
