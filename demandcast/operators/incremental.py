@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from demandcast.operators.history import complete_history
 from demandcast.schemas import KEYS
+from demandcast.sources.landing import SALES_DATASET, parse_sales_lines
 
 DAY_KEYS = [*KEYS, "ds"]
 
@@ -55,3 +56,28 @@ def history_before(parsed_lines: DataFrame, since: dt.datetime) -> DataFrame:
     return complete_history(parsed_lines.where(~_is_new(since)))
 
 
+
+
+def resend_impact(sales_feed: DataFrame, landing_log: DataFrame, dataset: str = SALES_DATASET) -> DataFrame:
+    """Series-days whose sum would change if each file's latest complete delivery replaced its earliest.
+
+    Both histories come from one pass: a line counts for the landed sum, the
+    corrected sum, or both. A side without any readable sale is null.
+    """
+    complete = landing_log.where((F.col("dataset") == dataset) & F.col("complete"))
+    picks = complete.groupBy("file_name").agg(F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last"))
+    at = F.col("landed_at")
+    lines = sales_feed.join(picks, "file_name").where((at == F.col("_first")) | (at == F.col("_last")))
+    sides = {"_landed": at == F.col("_first"), "_corrected": at == F.col("_last")}
+    lines = parse_sales_lines(lines, *[side.alias(name) for name, side in sides.items()])
+    lines = lines.repartition("file_name", "line_no").dropDuplicates(["file_name", "landed_at", "line_no"])
+    sums = (
+        lines.where(F.col("store").isNotNull() & F.col("item").isNotNull() & F.col("date").isNotNull())
+        .groupBy(*KEYS, F.col("date").alias("ds"))
+        .agg(
+            F.sum(F.when(F.col("_landed"), F.col("sales"))).alias("landed_y"),
+            F.sum(F.when(F.col("_corrected"), F.col("sales"))).alias("corrected_y"),
+        )
+    )
+    change = F.coalesce("corrected_y", F.lit(0)) - F.coalesce("landed_y", F.lit(0))
+    return sums.where(~F.col("landed_y").eqNullSafe(F.col("corrected_y"))).withColumn("change", change.cast("bigint"))

@@ -7,7 +7,7 @@ span, never by the number of raw lines behind it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.schemas import KEYS
@@ -116,17 +116,18 @@ def approx_series_count(history: DataFrame, relative_error: float = 0.01) -> Dat
     )
 
 
-def approx_quantiles(df: DataFrame, by, value: str, probabilities=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
-    """Approximate percentiles per group from mergeable quantile sketches.
+def approx_quantiles(
+    df: DataFrame, by, value: str, *counts: Column, probabilities=(0.5, 0.9, 0.99), accuracy: int = 10000
+) -> DataFrame:
+    """Exact ``counts`` and then approximate percentiles per group, from mergeable quantile sketches.
 
     With ``accuracy`` 10000 the rank error is at most n/10000, well inside a
     1% rank tolerance, and every returned value is one of the inputs.
     """
     qs = F.percentile_approx(F.col(value).cast("double"), list(probabilities), accuracy)
     names = [f"p{round(p * 100)}" for p in probabilities]
-    return df.groupBy(*by).agg(qs.alias("_q")).select(
-        *by, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]
-    )
+    sketched = df.groupBy(*by).agg(*counts, qs.alias("_q"))
+    return sketched.select(*sketched.columns[:-1], *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
 def late_line_report(parsed_lines: DataFrame) -> DataFrame:

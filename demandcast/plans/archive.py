@@ -183,9 +183,7 @@ def metric_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_error_quantiles(spark: SparkSession, tables_dir: str, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """Approximate percentiles of absolute in-sample error per training run, with the exact row count."""
     errors = E.absolute_errors(_archive(spark, tables_dir), cutoff)
-    counts = errors.groupBy("training_date").agg(F.count(F.lit(1)).alias("n"))
-    quantiles = profiles.approx_quantiles(errors, ["training_date"], "a")
-    return counts.join(quantiles, "training_date").select("training_date", "n", "p50", "p90", "p99")
+    return profiles.approx_quantiles(errors, ["training_date"], "a", F.count(F.lit(1)).alias("n"))
 
 
 FORECAST_BIAS_BY_WEEKDAY_SQL = ARCHIVE_CTES_SQL + """
@@ -442,3 +440,27 @@ def track_evaluation_runs(
     return TR.tracking_rows(evaluation, settings, experiment)
 
 
+
+
+FORECAST_SKILL_SQL = HISTORY_CTES_SQL + """
+, fa AS (SELECT DISTINCT * FROM forecast_archive),
+origins AS (
+    SELECT training_date, store, item, MAX(ds) AS origin FROM fa WHERE y IS NOT NULL GROUP BY ALL
+),
+tested AS (
+    SELECT f.training_date, f.store, f.item, f.ds, CAST(c.y AS DOUBLE) AS actual, CAST(f.yhat AS DOUBLE) AS yhat,
+           (SELECT arg_max(h.y, h.ds) FROM complete h
+            WHERE h.store = f.store AND h.item = f.item AND h.ds <= o.origin AND isodow(h.ds) = isodow(f.ds)) AS naive
+    FROM fa f JOIN origins o USING (training_date, store, item)
+    JOIN complete c ON c.store = f.store AND c.item = f.item AND c.ds = f.ds
+    WHERE f.y IS NULL AND f.ds > o.origin
+)
+SELECT training_date, store, item, COUNT(*) AS n, AVG(ABS(actual - yhat)) AS mae, AVG(ABS(actual - naive)) AS naive_mae,
+       CASE WHEN AVG(ABS(actual - naive)) <> 0 THEN 1 - AVG(ABS(actual - yhat)) / AVG(ABS(actual - naive)) END AS skill
+FROM tested WHERE naive IS NOT NULL GROUP BY training_date, store, item
+"""
+
+
+def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For which series do stored forecasts beat a plain repeat of the last known week?"""
+    return A.forecast_skill(_archive(spark, tables_dir), load_complete_history(spark, tables_dir))

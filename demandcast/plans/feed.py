@@ -346,3 +346,28 @@ def incremental_daily_history(
     base = S.replace_table(incremental.history_before(lines, since), f"{base_dir}/base")
     merged = S.replace_table(incremental.merge_daily_history(base, lines, since), f"{base_dir}/merged")
     return merged.select(*HISTORY_SCHEMA.fieldNames())
+
+
+RESEND_IMPACT_SQL = HISTORY_CTES_SQL + f"""
+, latest AS (
+    SELECT file_name, MAX(landed_at) AS landed_at FROM landing_log WHERE dataset = 'train' AND complete GROUP BY file_name
+),
+resent AS (
+    SELECT DISTINCT ON (f.file_name, f.line_no) f.*
+    FROM sales_feed f JOIN latest l ON f.file_name = l.file_name AND f.landed_at = l.landed_at
+),
+corrected AS (
+    SELECT store, item, "date" AS ds, CAST(SUM(sales) AS BIGINT) AS y FROM (SELECT {PARSED_COLUMNS_SQL} FROM resent)
+    WHERE store IS NOT NULL AND item IS NOT NULL AND "date" IS NOT NULL
+    GROUP BY store, item, "date" HAVING SUM(sales) IS NOT NULL
+)
+SELECT store, item, ds, a.y AS landed_y, b.y AS corrected_y,
+       CAST(COALESCE(b.y, 0) - COALESCE(a.y, 0) AS BIGINT) AS change
+FROM complete a FULL JOIN corrected b USING (store, item, ds)
+WHERE a.y IS DISTINCT FROM b.y
+"""
+
+
+def resend_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of history that corrected resends would change; the land-once rule ignores such resends."""
+    return incremental.resend_impact(*_feed(spark, tables_dir))

@@ -14,7 +14,7 @@ a shuffle join with skew splitting for very large files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.parsing import parse_date, parse_int
@@ -96,8 +96,8 @@ def drop_repeated_lines(lines: DataFrame) -> DataFrame:
     return lines.repartition("file_name", "line_no").dropDuplicates(["file_name", "line_no"])
 
 
-def parse_sales_lines(lines: DataFrame) -> DataFrame:
-    """Typed lines: ``date``, ``store``, ``item`` and ``sales`` parsed strictly; row count unchanged."""
+def parse_sales_lines(lines: DataFrame, *extra: Column) -> DataFrame:
+    """Typed lines: ``date``, ``store``, ``item`` and ``sales`` parsed strictly, then ``extra`` columns; row count unchanged."""
     return lines.select(
         "file_name",
         "line_no",
@@ -106,6 +106,7 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
         parse_int("store").alias("store"),
         parse_int("item").alias("item"),
         parse_int("sales").alias("sales"),
+        *extra,
     )
 
 

@@ -25,6 +25,7 @@ CASES = [
     ("out_of_sample_errors", archive.out_of_sample_errors, archive.OUT_OF_SAMPLE_ERRORS_SQL),
     ("error_by_horizon", archive.error_by_horizon, archive.ERROR_BY_HORIZON_SQL),
     ("interval_breaches", archive.interval_breaches, archive.INTERVAL_BREACHES_SQL),
+    ("forecast_skill", archive.forecast_skill, archive.FORECAST_SKILL_SQL),
     ("metric_records", archive.metric_records, archive.METRIC_RECORDS_SQL),
     ("param_records", archive.param_records, archive.PARAM_RECORDS_SQL),
     ("track_evaluation_runs", archive.track_evaluation_runs, archive.TRACK_EVALUATION_RUNS_SQL),

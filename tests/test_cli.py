@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+
 from demandcast.__main__ import jobs, main
 
 
@@ -15,3 +19,27 @@ def test_runs_a_job_to_parquet(spark, small_dir, scratch):
     out = scratch / "cli_history"
     main(["complete_history", small_dir, "--out", str(out)])
     assert spark.read.parquet(str(out)).count() > 0
+
+
+def test_job_parameters_are_read_by_type(spark, small_dir, scratch):
+    out = scratch / "cli_forecasts"
+    main(["train_forecasts", small_dir, "--set", "training_date=2024-05-01", "--set", "periods=3", "--out", str(out)])
+    made = spark.read.parquet(str(out))
+    assert [row.training_date for row in made.select("training_date").distinct().collect()] == [dt.date(2024, 5, 1)]
+    assert made.where("y is null").groupBy("store", "item").count().where("count != 3").isEmpty()
+
+
+def test_unknown_job_parameter_is_refused(small_dir):
+    with pytest.raises(SystemExit, match="training_date"):
+        main(["train_forecasts", small_dir, "--set", "day=2024-05-01"])
+
+
+def test_trains_from_two_csv_files(spark, scratch):
+    folder, out = scratch / "sales_csv", scratch / "csv_forecasts"
+    folder.mkdir()
+    # made-up lines: headers differ, one cell holds a line break, equal lines are separate sales
+    (folder / "a.csv").write_text('date,store,item,sales\n2020-01-01,1,7,5\n2020-01-01,1,7,5\n2020-01-02,1,7,"3\n"\n')
+    (folder / "b.csv").write_text('d,s,i,n\n2020-01-02,1,7," 4 "\n2020-01-03,1,7,6\n2020-01-03,1,"7,0",6\n')
+    main(["train_from_csv", str(folder), "--set", "periods=1", "--out", str(out)])
+    rows = spark.read.parquet(str(out)).orderBy("ds").select("store", "item", "ds", "y").collect()
+    assert [(row.store, row.item, row.ds.day, row.y) for row in rows] == [(1, 7, 1, 10), (1, 7, 2, 4), (1, 7, 3, 6), (1, 7, 4, None)]

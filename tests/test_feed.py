@@ -24,6 +24,7 @@ CASES = [
     ("store_daily_totals", feed.store_daily_totals, feed.STORE_DAILY_TOTALS_SQL),
     ("future_calendar", feed.future_calendar, feed.FUTURE_CALENDAR_SQL),
     ("fit_eligibility", feed.fit_eligibility, feed.FIT_ELIGIBILITY_SQL),
+    ("resend_impact", feed.resend_impact, feed.RESEND_IMPACT_SQL),
     ("history_outliers", feed.history_outliers, feed.HISTORY_OUTLIERS_SQL),
     ("changed_series_days", feed.changed_series_days, feed.CHANGED_SERIES_DAYS_SQL),
     ("incremental_daily_history", feed.incremental_daily_history, feed.INCREMENTAL_DAILY_HISTORY_SQL),

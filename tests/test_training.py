@@ -367,3 +367,14 @@ def test_served_answers_equal_the_forecasts(spark, small_dir):
     both = answers.where("status = 'ok'").join(forecasts.select("store", "item", "ds", F.col("yhat").alias("f")), ["store", "item", "ds"])
     assert both.count() > 0
     assert both.where("abs(yhat - f) > 1e-4 * greatest(1, abs(f))").count() == 0
+
+
+def test_grown_archive_keeps_other_runs_and_replaces_its_own(spark, small_dir):
+    stored = spark.read.parquet(f"{small_dir}/forecast_archive.parquet").distinct()
+    replaced = stored.agg(F.max("training_date")).first()[0]
+    for _ in range(2):
+        grown = training.grow_forecast_archive(spark, small_dir, replaced)
+    run = training.train_forecasts(spark, small_dir, replaced)
+    others = stored.where(F.col("training_date") != replaced)
+    assert grown.count() == others.count() + run.count()
+    assert others.select(*grown.columns).exceptAll(grown).isEmpty()
