@@ -1,9 +1,7 @@
 """Incremental upkeep of the daily history as new deliveries land.
 
-Lines are split by when their delivery landed. Series-days touched by new
-lines are recomputed from all their lines and replace the old rows; every
-other row is kept as it is, so the merged table equals a full rebuild and
-merging the same deliveries again changes nothing.
+Lines are split by when their delivery landed, to show which series-days new
+deliveries change and which days a corrected resend would change.
 """
 
 from __future__ import annotations
@@ -13,12 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.operators.history import complete_history
 from demandcast.schemas import KEYS
 from demandcast.sources.landing import SALES_DATASET, parse_sales_lines
 
-DAY_KEYS = [*KEYS, "ds"]
-
 
 def _is_new(since: dt.datetime) -> F.Column:
     return F.col("landed_at") >= F.lit(since)
@@ -39,25 +34,6 @@ def changed_series_days(parsed_lines: DataFrame, since: dt.datetime) -> DataFram
     )
 
 
-def merge_daily_history(base: DataFrame, parsed_lines: DataFrame, since: dt.datetime) -> DataFrame:
-    """Replace the rows of series-days touched by lines landed at or after ``since``.
-
-    ``parsed_lines`` are all land-once lines (old and new): a touched day is
-    recomputed from every line it has, so partial sums never mix.
-    """
-    touched = parsed_lines.where(_is_new(since)).select("store", "item", F.col("date").alias("ds")).distinct()
-    recomputed = complete_history(parsed_lines.join(touched.withColumnRenamed("ds", "date"), ["store", "item", "date"], "left_semi"))
-    kept = base.join(touched, DAY_KEYS, "left_anti")
-    return kept.unionByName(recomputed)
-
-
-def history_before(parsed_lines: DataFrame, since: dt.datetime) -> DataFrame:
-    """Complete history from lines whose delivery landed before ``since``."""
-    return complete_history(parsed_lines.where(~_is_new(since)))
-
-
-
-
 def resend_impact(sales_feed: DataFrame, landing_log: DataFrame, dataset: str = SALES_DATASET) -> DataFrame:
     """Series-days whose sum would change if each file's latest complete delivery replaced its earliest.
 

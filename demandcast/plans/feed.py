@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.operators import history as H
@@ -338,14 +339,33 @@ def incremental_daily_history(
 ) -> DataFrame:
     """Build the history from deliveries landed before ``since``, then merge the later ones in.
 
-    Both the base and the merged table are written; the merge replaces only
-    the touched series-days, so repeating it leaves the table unchanged.
+    Only deliveries that are not in the table yet are read, so a call with
+    nothing new reads no sales lines.
     """
-    lines = land_once_parsed(spark, tables_dir)
-    base_dir = job_dir(spark, "incremental_daily_history", tables_dir, since.isoformat())
-    base = S.replace_table(incremental.history_before(lines, since), f"{base_dir}/base")
-    merged = S.replace_table(incremental.merge_daily_history(base, lines, since), f"{base_dir}/merged")
-    return merged.select(*HISTORY_SCHEMA.fieldNames())
+    feed, log = _feed(spark, tables_dir)
+    chosen = landing.chosen_deliveries(log)
+    path = f"{job_dir(spark, 'incremental_daily_history', tables_dir)}/daily"
+    merge_deliveries(feed, chosen.where(F.col("landed_at") < F.lit(since)), path)
+    return merge_deliveries(feed, chosen, path)
+
+
+def merge_deliveries(feed: DataFrame, chosen: DataFrame, path: str) -> DataFrame:
+    """Add the daily sums of deliveries that the table at ``path`` lacks; return the complete history.
+
+    Each merge appends its own sums and the list of its deliveries in one
+    commit. Sums add up, so the history is their total per series and day.
+    """
+    spark = feed.sparkSession
+    merged = S.read_manifest(spark, path, _LANDED_FILES).select("file_name")
+    todo = chosen.join(merged, "file_name", "left_anti").select(*_LANDED_FILES.fieldNames()).persist()
+    try:
+        if not todo.isEmpty():
+            lines = feed.join(todo.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_semi")
+            sums = H.complete_history(landing.drop_repeated_lines(landing.parse_sales_lines(lines)))
+            S.append_batch(sums, path, manifest=todo)
+    finally:
+        todo.unpersist()
+    return S.read_batches(spark, path, HISTORY_SCHEMA).groupBy("store", "item", "ds").agg(F.sum("y").alias("y"))
 
 
 RESEND_IMPACT_SQL = HISTORY_CTES_SQL + f"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from demandcast.plans import feed
+from demandcast.sources.landing import chosen_deliveries
+from demandcast.sources.store import committed_batches
 from tests.compare import assert_frames_match, duck
 
 CASES = [
@@ -71,3 +73,17 @@ def test_late_lines_with_odd_file_names(spark):
     df = spark.createDataFrame(rows, "file_name string, date date")
     got = [r.asDict() for r in late_line_report(df).collect()]
     assert got == [{"file_month": dt.date(2016, 3, 1), "n_lines": 2, "late_lines": 1, "max_days_late": 3}]
+
+
+def test_merging_reads_only_new_deliveries(spark, small_dir, scratch):
+    feed_lines, log = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("sales_feed", "landing_log"))
+    chosen, path = chosen_deliveries(log), str(scratch / "merged_daily")
+    first = chosen.where("landed_at < '2015-06-01'")
+    assert feed.merge_deliveries(feed_lines, first, path).count() > 0
+    whole = feed.merge_deliveries(feed_lines, chosen, path)
+    # a feed without any line shows that nothing is read from it again
+    again = feed.merge_deliveries(feed_lines.limit(0), chosen, path)
+    expected = feed.complete_history(spark, small_dir)
+    for made in (whole, again):
+        assert made.count() == expected.count() and made.exceptAll(expected).isEmpty()
+    assert len(committed_batches(spark, path)) == 2
