@@ -32,6 +32,8 @@ HASHES = BANDS * BAND_ROWS
 BIT_WORDS = HASHES // 64
 #: Nodes of a component above which the rest is compared with it in blocks, and sets in a block.
 LARGE, BLOCK_SETS = 64, 512
+#: Nodes of small components in one band up to which they are compared pair by pair; more are compared in blocks.
+PAIRED = 16
 #: An estimate from 192 minima is rarely (4 in a million) this much too low.
 ESTIMATE_MARGIN = 0.15
 
@@ -98,55 +100,60 @@ def similar_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def links_to_block(group: pa.Table, percent: int) -> pa.Table:
-    """For each set from outside a component, one similar set of a block of the component, if there is any."""
+def links_between_blocks(group: pa.Table, percent: int) -> pa.Table:
+    """Links between similar sets of two blocks, only as many as join their components."""
     inside = np.asarray(group["inside"])
-    nodes, items = np.asarray(group["node"]), group["items"].combine_chunks()
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in items]
-    own = [sets[k] for k in np.flatnonzero(inside)]
+    nodes, component = np.asarray(group["node"]), group["component"].to_numpy().copy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["items"].combine_chunks()]
+    left = np.flatnonzero(inside)
+    own = [sets[k] for k in left]
     sizes = np.array([len(x) for x in own])
     known, number = np.unique(np.concatenate([*own, np.empty(0, np.uint64)]), return_inverse=True)
     found = []
     for k in np.flatnonzero(~inside) if own else ():
+        if (component[left] == component[k]).all():
+            continue
         at = np.searchsorted(known, sets[k])
         at = at[known[np.minimum(at, len(known) - 1)] == sets[k]]
         marked = np.zeros(len(known), np.int64)
         marked[at] = 1
         shared = np.add.reduceat(marked[number], np.cumsum(sizes) - sizes)
-        similar = np.flatnonzero(100 * shared >= percent * (sizes + len(sets[k]) - shared))
-        if len(similar):
-            found.append((nodes[inside][similar[0]], nodes[k]))
+        for other in left[100 * shared >= percent * (sizes + len(sets[k]) - shared)]:
+            if component[other] != component[k]:
+                found.append((nodes[other], nodes[k]))
+                component[component == component[other]] = component[k]
     return pa.table(np.array(found, np.int64).reshape(-1, 2).T.tolist(), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
-def links_to_large(placed: DataFrame, found: DataFrame, large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between large components and the nodes outside that share a band with them.
+def dealt(nodes: DataFrame, inside: bool, own: str, other: str, first: Column, last: Column) -> DataFrame:
+    """Deal the nodes of each target into its blocks ``own``, each sent to the blocks ``first`` to ``last`` of ``other``."""
+    place = F.pmod(F.hash("node"), F.col(own)).alias(own)
+    facing = F.explode(F.sequence(first.cast("long"), last)).alias(other)
+    return nodes.select("target", "node", "component", F.lit(inside).alias("inside"), place, facing)
 
-    Both sides are dealt out in blocks, and each pair of blocks is one group, so
-    neither the pairs nor a whole component are ever in one place.
-    """
+
+def large_component_blocks(placed: DataFrame, found: DataFrame, large: DataFrame) -> DataFrame:
+    """Blocks of each large component against blocks of the nodes outside that share a band with it."""
     near = placed.join(large, "component").select("band", F.col("component").alias("target")).distinct()
     outside = placed.join(near, "band").where("component != target and (not is_large or component > target)")
-    outside = saved(outside.select("node", "target").distinct(), "outside")
+    outside = saved(outside.select("node", "component", "target").distinct(), "outside")
     counts = outside.groupBy("target").count().join(large, F.col("target") == F.col("component"))
     blocks_of = {"rows": F.ceil(F.col("size") / BLOCK_SETS), "columns": F.ceil(F.col("count") / BLOCK_SETS)}
     plan = saved(counts.withColumns(blocks_of).select("target", "rows", "columns"), "blocks")
+    members = found.withColumn("target", F.col("component")).join(plan, "target")
+    outside = outside.join(plan, "target")
+    return dealt(members, True, "rows", "columns", F.lit(0), F.col("columns") - 1).unionByName(
+        dealt(outside, False, "columns", "rows", F.lit(0), F.col("rows") - 1)
+    )
 
-    def dealt(nodes: DataFrame, own: str, other: str, inside: bool) -> DataFrame:
-        return nodes.join(plan, "target").select(
-            "target",
-            "node",
-            F.lit(inside).alias("inside"),
-            F.pmod(F.hash("node"), F.col(own)).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other),
-        )
 
-    members = dealt(found.select("node", F.col("component").alias("target")), "rows", "columns", True)
-    return (
-        members.unionByName(dealt(outside, "columns", "rows", False))
-        .join(sets, "node")
-        .groupBy("target", "rows", "columns")
-        .applyInArrow(lambda group: links_to_block(group, percent), "a long, b long")
+def wide_band_blocks(wide: DataFrame) -> DataFrame:
+    """Blocks of each wide band's nodes against each other, every two blocks once."""
+    nodes = wide.withColumn("target", F.col("band"))
+    nodes = nodes.withColumns(dict.fromkeys(("rows", "columns"), F.ceil(F.col("width") / BLOCK_SETS)))
+    own = F.pmod(F.hash("node"), F.col("rows"))
+    return dealt(nodes, True, "rows", "columns", own, F.col("columns") - 1).unionByName(
+        dealt(nodes, False, "columns", "rows", F.lit(0), own)
     )
 
 
@@ -240,27 +247,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     apart = starred.join(side(found, "a"), "a").join(side(found, "b"), "b").where("a_component != b_component")
     links = links.union(saved(confirmed(apart), "similar"))
     found = grouped(links)
-    # Last, whatever shares a band across components: with large components in blocks, else pair by pair.
+    # Last, whatever shares a band across components: large components and wide bands in blocks, else pair by pair.
     sizes = found.groupBy("component").agg(F.count("*").alias("size"))
     large = saved(sizes.where(F.col("size") > LARGE), "large-components")
     placed = members.select("band", "node").join(found, "node")
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     placed = (
         placed.join(split.select("band"), "band")
-        .join(bits, "node")
         .join(large.select("component", F.lit(True).alias("is_large")), "component", "left")
         .withColumn("is_large", F.coalesce("is_large", F.lit(False)))
     )
     placed = saved(placed, "open-bands")
     small = placed.where("not is_large")
+    small = saved(small.join(small.groupBy("band").agg(F.count("*").alias("width")), "band"), "small-components")
+    narrow = small.where(F.col("width") <= PAIRED).join(bits, "node").withColumnRenamed("band", "key")
     alike = (
-        side(small.withColumnRenamed("band", "key"), "a")
-        .join(side(small, "b"), F.col("a_key") == F.col("b_band"))
+        side(narrow, "a")
+        .join(side(narrow, "b"), F.col("a_key") == F.col("b_key"))
         .where("a_component < b_component")
         .where(estimate(F.col("a_bits"), F.col("b_bits")) >= least)
     )
     links = links.union(saved(confirmed(alike.select("a", "b").distinct()), "similar"))
-    links = links.union(saved(links_to_large(placed, found, large, sets, percent), "similar"))
+    in_blocks = large_component_blocks(placed, found, large).unionByName(wide_band_blocks(small.where(F.col("width") > PAIRED)))
+    in_blocks = in_blocks.join(sets, "node").groupBy("target", "rows", "columns")
+    links = links.union(saved(in_blocks.applyInArrow(lambda group: links_between_blocks(group, percent), "a long, b long"), "similar"))
     found = components(links)
 
     labelled = signed.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))

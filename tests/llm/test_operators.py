@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from demandcast.llm import decontaminate, exact, languages, lines, markup, mixing, near, packing, substrings, toxicity
@@ -83,24 +84,52 @@ def test_repeated_passages(docs, nothing, rows):
     assert substrings.remove_repeats(nothing).count() == 0
 
 
-def test_near_duplicates(docs, nothing, rows):
+def linked(rows):
+    """Size of each text's set of word pairs and the smallest id that links lead to, from comparing all pairs."""
     sets = {}
     for doc_id, text, *_ in rows:
         words = split((text or "").lower())
         sets[doc_id] = set(zip(words, words[1:], strict=False)) or set(words)
+    pairs = [(a, b) for a, x in sets.items() for b, y in sets.items() if x and y and 100 * len(x & y) >= 80 * len(x | y)]
     group = {doc_id: doc_id for doc_id in sets}
     for _ in range(5):
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    group[a] = group[b] = min(group[a], group[b], key=lambda i: (i is None, i or 0))
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b], key=lambda i: (i is None, i or 0))
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates(docs, nothing, rows):
     got = near.near_duplicates(docs, shingle_words=2).collect()
     assert len(got) == len(rows)
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked(rows)
     assert near.distinct_documents(docs, shingle_words=2).columns == docs.columns
     assert near.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("large", [1, 64])
+def test_near_duplicates_among_many_similar_texts(spark, monkeypatch, large):
+    """Most texts share two thirds of their pairs, which is too little; some have a closer partner."""
+    monkeypatch.setattr(near, "LARGE", large)
+    monkeypatch.setattr(near, "PAIRED", 4)
+    monkeypatch.setattr(near, "BLOCK_SETS", 8)
+    shared = [f"s{k}" for k in range(80)]
+    texts = [[*shared, *(f"own{k}x{j}" for j in range(20))] for k in range(120)]
+    texts += [[*own[:-3], "other"] for own in texts[::3]]
+    rows = [(k, " ".join(words)) for k, words in enumerate(texts)]
+    got = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    expected = linked(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+    assert len({component for _, component in expected.values()}) == 120
+
+
+def test_links_between_blocks():
+    """Of four equal sets on the left, two in one component, three links join the one on the right."""
+    left = {"node": [1, 2, 3, 4], "component": [1, 1, 3, 4], "inside": [True] * 4}
+    both = {name: [*values, {"node": 5, "component": 5, "inside": False}[name]] for name, values in left.items()}
+    group = pa.table(both | {"items": [b"12345678"] * 5})
+    assert near.links_between_blocks(group, 80).to_pylist() == [{"a": 1, "b": 5}, {"a": 3, "b": 5}, {"a": 4, "b": 5}]
+
+
 def test_benchmark_words(spark, docs, nothing, rows):
     items = [(1, " ".join(split(rows[0][1])[10:50]).upper()), (2, "one"), (3, None), (4, "..."), (2, "one"), (None, "one")]
     bench = spark.createDataFrame(items, "item_id long, text string")
