@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,17 @@ IMPLIED_ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}),
     "body": ({"head"}, {"html"}),
 }
+#: Parts of a table, and the elements that take them. Whatever else is open inside those ends before the part.
+TABLE_PARTS = {
+    "caption": {"table"},
+    "colgroup": {"table"},
+    "thead": {"table"},
+    "tbody": {"table"},
+    "tfoot": {"table"},
+    "tr": {"thead", "tbody", "tfoot", "table"},
+    "td": {"tr"},
+    "th": {"tr"},
+}
 #: Any block closes an open paragraph, but not one outside these.
 PARAGRAPH_BOUNDS = {"td", "th", "table", "li", "div", "section", "article", "blockquote", "button", "body"}
 HIDDEN_STYLE = re.compile(r"(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))\b", re.I)
@@ -49,6 +61,8 @@ class Element:
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    #: The rows of a table once they are laid out.
+    text: str = ""
 
     def visible(self) -> bool:
         style = self.attributes.get("style") or ""
@@ -60,6 +74,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.tables: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -68,7 +83,11 @@ class TreeBuilder(HTMLParser):
             self.end({"p"}, PARAGRAPH_BOUNDS)
         if tag in IMPLIED_ENDS:
             self.end(*IMPLIED_ENDS[tag])
+        if tag in TABLE_PARTS:
+            self.enter_table(tag)
         element = Element(tag, dict(attrs))
+        if tag == "table":
+            self.tables.append(element)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -80,11 +99,25 @@ class TreeBuilder(HTMLParser):
         if tag == "br":
             self.handle_starttag(tag, [])
         elif tag not in ("html", "body"):
-            self.end({tag}, {"td", "th", "table"} - {tag} if tag not in ("tr", "tbody", "thead", "tfoot", "table") else set())
+            bounds = {"table"} if tag in ("tr", "tbody", "thead", "tfoot", "table") else {"td", "th", "table"}
+            self.end({tag}, bounds - {tag})
 
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
 
+    def enter_table(self, tag: str) -> None:
+        """Go back to the part of the innermost table that takes ``tag``; a cell without a row opens one."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            outer = self.open[depth].tag
+            if outer in ("noscript", "template"):
+                return
+            if outer in TABLE_PARTS[tag]:
+                del self.open[depth + 1 :]
+                return
+            if outer == "table":
+                self.handle_starttag("tr", [])
+                return
+
     def end(self, tags: set[str], bounds: set[str]) -> None:
         """Close the outermost open element of ``tags`` inside the nearest of ``bounds``, and all within it."""
         found = None
@@ -129,19 +162,32 @@ class Page:
         return "".join(self.parts)
 
 
+def table_parts(element: Element) -> list[Element]:
+    """The parts directly inside a table or a part of it; what stands between two of them becomes one block."""
+    parts: list[Element] = []
+    for is_part, run in groupby(element.children, lambda c: isinstance(c, Element) and c.tag in TABLE_PARTS):
+        parts += run if is_part else [Element("div", children=list(run))]
+    return parts
+
+
 def table_text(table: Element) -> str:
-    """Rows as lines, with the cells of each column padded to the same width."""
-    rows, waiting = [], [table]
+    """Rows as lines, with the cells of each column padded to the same width. Text outside cells has its own lines."""
+    rows: list[list[str]] = []
+    row: list[str] = []
+    waiting = table_parts(table)[::-1]
     while waiting:
-        element = waiting.pop()
-        if element.tag == "tr":
-            cells = [c for c in element.children if isinstance(c, Element) and c.tag in ("td", "th") and c.visible()]
-            rows.append([" ".join(element_text(cell).split()) for cell in cells])
-        elif element is table or element.tag in ("thead", "tbody", "tfoot", "caption"):
-            if element.tag == "caption":
-                rows.append([element_text(element)])
-            else:
-                waiting += [c for c in reversed(element.children) if isinstance(c, Element) and c.visible()]
+        part = waiting.pop()
+        if not part.visible():
+            continue
+        if part.tag in ("td", "th"):
+            if not row:
+                rows.append(row)
+            row.append(" ".join(element_text(part).split()))
+        elif part.tag in ("caption", "div"):
+            rows.append([element_text(part)])
+        else:
+            row = []
+            waiting += reversed(table_parts(part))
     columns = max(map(len, rows), default=0)
     widths = [max((len(row[k]) for row in rows if len(row) > max(k, 1)), default=0) for k in range(columns)]
     lines = ("  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows)
@@ -149,7 +195,10 @@ def table_text(table: Element) -> str:
 
 
 def element_text(root: Element) -> str:
-    """Visible text inside an element. The walk keeps its own stack, so nesting may be of any depth."""
+    """Visible text inside an element. The walk keeps its own stack, so nesting may be of any depth.
+
+    Tables inside it must be laid out already.
+    """
     page, lists, preformatted = Page(), [], 0
     waiting: list[tuple[Element | str, bool]] = [(child, False) for child in reversed(root.children)]
     while waiting:
@@ -171,7 +220,7 @@ def element_text(root: Element) -> str:
             continue
         page.block(breaks)
         if node.tag == "table":
-            page.write(table_text(node), as_is=True)
+            page.write(node.text, as_is=True)
             page.block(breaks)
             continue
         if node.tag in ("ul", "ol"):
@@ -190,6 +239,8 @@ def page_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    for table in reversed(builder.tables):  # inner tables first
+        table.text = table_text(table)
     return element_text(builder.root)
 
 

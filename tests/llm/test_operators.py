@@ -232,3 +232,27 @@ def test_page_text():
         "A & B\n\none\ntwo\n\nthree\n\n- a\n- b\n  - c\n\nk     value\nlong  1\n\n as\n  is"
     )
     assert markup.page_text("") == "" and markup.page_text("<p>a" + "<div>" * 5000 + "b") == "a\n\nb"
+
+
+@pytest.mark.parametrize(
+    ("table", "text"),
+    [
+        ("<td>one<td>two", "one  two"),
+        ("<tbody><td>one</td></tbody>", "one"),
+        ("<form><tr><td>one<td>two</form><tr><td>three", "one  two\nthree"),
+        ("<center><tr><td>one</td></tr></center>", "one"),
+        ("<tr><form><td>one</td><td>two</td></form></tr>", "one  two"),
+        ("<colgroup><col><tr><td>one", "one"),
+        ("<caption>one<tr><td>two<td>three", "one\ntwo  three"),
+        ("one<tr>two<td>four</td>five<td>six</td></tr><p>seven</p>", "one\ntwo\nfour  six\nfive\nseven"),
+        ("<tr><td>one</td></tr><table><tr><td>two</table>", "one\ntwo"),
+        ("<tr><td><table><tr><td>one</td></tr></tbody></table></td><td>two</td></tr>", "one  two"),
+        ("<noscript><tr><td>no</td></tr></noscript><tr><td hidden>no</td><td>one</td></tr>", "one"),
+    ],
+)
+def test_page_text_keeps_all_of_a_table(table, text):
+    assert markup.page_text(f"a<table>{table}</table>b") == f"a\n\n{text}\n\nb"
+
+
+def test_page_text_of_tables_inside_each_other():
+    assert markup.page_text("<table><td>a" * 2000) == " ".join("a" * 2000)
