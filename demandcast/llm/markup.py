@@ -20,7 +20,9 @@ from demandcast.session import ship_package
 from demandcast.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object video audio canvas svg select datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object video audio canvas svg select datalist".split())
+#: Elements that belong in the head; anything else closes it.
+HEAD_PARTS = frozenset("base link meta noframes noscript script style template title".split())
 #: Blocks that stand apart by a blank line, and those that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = SPACED | frozenset(
@@ -79,6 +81,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
+            self.open.pop()
         if tag in BLOCKS:
             self.end({"p"}, PARAGRAPH_BOUNDS)
         if tag in IMPLIED_ENDS:
@@ -103,6 +107,8 @@ class TreeBuilder(HTMLParser):
             self.end({tag}, bounds - {tag})
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and not BLANKS.fullmatch(data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
     def enter_table(self, tag: str) -> None:

@@ -256,3 +256,10 @@ def test_page_text_keeps_all_of_a_table(table, text):
 
 def test_page_text_of_tables_inside_each_other():
     assert markup.page_text("<table><td>a" * 2000) == " ".join("a" * 2000)
+
+
+@pytest.mark.parametrize("body", ["<p>one", "one", "<b>one</b>", "\n<table><td>one</table>", "<center><title>no</title>one"])
+def test_page_text_without_written_end_of_head(body):
+    head = "<html><head>\n<meta charset=utf-8><title>no</title><style>no</style><noscript><p>no</p></noscript>"
+    assert markup.page_text(head + body) == "one"
+    assert markup.page_text("<title>no</title>" + body) == "one"
