@@ -64,7 +64,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         ),
         "text-digests",
     )
-    nodes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Two at least, so that runs of different partitions meet in one round or more.
+    nodes = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
     runs = digests.select(
         (F.spark_partition_id() % nodes).cast("long").alias("node"),
         "digest",

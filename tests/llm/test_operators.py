@@ -263,3 +263,14 @@ def test_page_text_without_written_end_of_head(body):
     head = "<html><head>\n<meta charset=utf-8><title>no</title><style>no</style><noscript><p>no</p></noscript>"
     assert markup.page_text(head + body) == "one"
     assert markup.page_text("<title>no</title>" + body) == "one"
+
+
+def test_exact_duplicates_with_one_shuffle_partition(spark):
+    docs = spark.createDataFrame([(k, "same") for k in range(8)], "doc_id long, text string").repartition(4)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        got = exact.exact_duplicates(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(tuple(row)[:4] for row in got) == [(k, 0, 8, k == 0) for k in range(8)]
