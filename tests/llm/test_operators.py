@@ -274,3 +274,11 @@ def test_exact_duplicates_with_one_shuffle_partition(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(tuple(row)[:4] for row in got) == [(k, 0, 8, k == 0) for k in range(8)]
+
+
+def test_repeated_texts_of_fewer_than_three_lines(spark):
+    texts = [(1, "a\nb"), (2, "a\nb"), (3, "a"), (4, "a"), (5, "b\na"), (6, ""), (7, ""), (8, "a\nb\n"), (9, "x\na\nb"), (None, "a")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in lines.repeated_lines(docs).collect()}
+    gone = {2: (2, 2, ""), 4: (1, 1, ""), None: (1, 1, "")}
+    assert got == {doc_id: (text.count("\n") + 1, 0, text) for doc_id, text in texts} | gone
