@@ -2,8 +2,8 @@
 
 A document is the set of its pairs of neighbouring words. For each of many hash
 functions the smallest hash over the set is found; sets agree on it as often as
-they are similar. Bands of whole minima find candidates. Only the two low bits
-of each minimum are kept for judging them: the share of equal bits, corrected
+they are similar. Bands of whole minima find candidates. Only two bits of
+each mixed minimum are kept for judging them: the share of equal bits, corrected
 for chance, estimates the similarity. What may be similar enough is confirmed on
 the whole sets.
 
@@ -34,7 +34,7 @@ BIT_WORDS = HASHES // 64
 LARGE, BLOCK_SETS = 64, 512
 #: Nodes of small components in one band up to which they are compared pair by pair; more are compared in blocks.
 PAIRED = 16
-#: An estimate from 192 minima is rarely (4 in a million) this much too low.
+#: An estimate from 192 minima is rarely (once in 40,000 times) this much too low.
 ESTIMATE_MARGIN = 0.15
 
 SIGNATURES = "doc_id long, text_key long, n_shingles long, node long, bands array<long>, bits array<long>"
@@ -66,7 +66,9 @@ def signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         bands = np.zeros((len(sets), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for row in range(BAND_ROWS):
             bands = mix(bands + smallest[:, row::BAND_ROWS])
-        planes = [np.packbits(smallest >> np.uint32(bit) & np.uint32(1), axis=1).view(np.int64) for bit in (0, 1)]
+        # The low bits of two shingles' hashes agree under all functions or none, so they are mixed with the others first.
+        mixed = mix(smallest.astype(np.uint64))
+        planes = [np.packbits(mixed >> np.uint64(bit) & np.uint64(1), axis=1).view(np.int64) for bit in (0, 1)]
         nodes = np.array([mix(mix(own) + np.uint64(len(own))).sum(dtype=np.uint64) for own in sets], np.uint64)
         yield pa.record_batch(
             [

@@ -282,3 +282,11 @@ def test_repeated_texts_of_fewer_than_three_lines(spark):
     got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in lines.repeated_lines(docs).collect()}
     gone = {2: (2, 2, ""), 4: (1, 1, ""), None: (1, 1, "")}
     assert got == {doc_id: (text.count("\n") + 1, 0, text) for doc_id, text in texts} | gone
+
+
+def test_near_duplicates_of_very_short_texts(spark):
+    """Each second text lacks the last of five word pairs, so every two texts are just similar enough."""
+    texts = [" ".join(f"w{k // 2}x{j}" for j in range(6 - k % 2)) for k in range(6000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near.near_duplicates(docs, shingle_words=2).select("doc_id", "component_id").collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
