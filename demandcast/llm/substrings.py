@@ -1,16 +1,14 @@
 """Substring duplicates: passages of many words that already occur earlier in the corpus.
 
-Every word position starts a suffix of its text. Suffixes are split by their
-first words into groups that fit in memory; a prefix goes on until it has enough
-letters, so frequent short words lead to longer prefixes and groups stay even.
-Each group is one subtree of the corpus's suffix tree, cut at the window length:
-an internal node at that depth is a sequence of words that several suffixes start
-with. The earliest of them stays and the others are repeats; overlapping windows
-join into maximal repeats.
+Every word position starts a window of a fixed number of words, which is compared
+by a 64-bit hash. Windows are split by their first words into groups; a prefix
+goes on until it has enough letters, so frequent short words lead to longer
+prefixes and groups stay even. Of equal windows the earliest stays and the others
+are repeats; overlapping windows join into maximal repeats.
 
 Texts are read in blocks. A block settles its own repeats first and sends each
 sequence once, so a passage that fills a third of the corpus does not fill a
-group. Numbers travel packed, many suffixes to a row.
+group. Numbers travel packed, many windows to a row.
 """
 
 from __future__ import annotations
