@@ -41,7 +41,7 @@ SPANS = "doc_id long, text_key long, spans array<int>"
 def pack(numbers: np.ndarray) -> bytes:
     """Differences of whole numbers, byte by byte place, which compresses well if they rise slowly."""
     steps = np.diff(numbers, prepend=numbers.dtype.type(0))
-    return steps.view(np.uint8).reshape(len(steps), -1).T.tobytes()
+    return steps.view(np.uint8).reshape(len(steps), steps.itemsize).T.tobytes()
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:

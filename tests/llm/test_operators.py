@@ -84,6 +84,22 @@ def test_repeated_passages(docs, nothing, rows):
     assert substrings.remove_repeats(nothing).count() == 0
 
 
+def passages(spark, texts, partitions):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(partitions, "doc_id")
+    return {r.doc_id: (r.n_removed, r.text) for r in substrings.remove_repeats(docs).collect()}
+
+
+def test_passages_without_any_repeat_stay(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(30)) for name in "abc"]
+    assert passages(spark, texts, 1) == {k: (0, text) for k, text in enumerate(texts)}
+
+
+def test_passages_that_repeat_only_across_partitions(spark):
+    shared = " ".join(f"s{k}" for k in range(25))
+    texts = [f"first {shared}", *(" ".join(f"{k}x{j}" for j in range(30)) for k in range(10)), f"{shared} last"]
+    assert passages(spark, texts, 12) == {k: (0, text) for k, text in enumerate(texts[:-1])} | {11: (25, "last")}
+
+
 def linked(rows):
     """Size of each text's set of word pairs and the smallest id that links lead to, from comparing all pairs."""
     sets = {}
