@@ -48,10 +48,8 @@ class ModelConfig:
     def __post_init__(self) -> None:
         if self.growth != "linear":
             raise ValueError(f"only linear growth is supported, got {self.growth!r}")
-        if self.seasonality_mode != "multiplicative":
-            raise ValueError(
-                f"only multiplicative seasonality is supported, got {self.seasonality_mode!r}"
-            )
+        if self.seasonality_mode not in ("multiplicative", "additive"):
+            raise ValueError(f"seasonality is multiplicative or additive, got {self.seasonality_mode!r}")
         if self.daily_seasonality:
             raise ValueError("daily seasonality needs sub-daily data; daily series cannot use it")
         if not 0.0 < self.interval_width < 1.0:

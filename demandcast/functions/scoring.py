@@ -10,9 +10,9 @@ A model row holds ``start_ds``, ``end_ds``, ``y_scale``, ``k``, ``m``,
     s      = sum_n a_n*sin(2*pi*n*u/P) + b_n*cos(2*pi*n*u/P)
              over P = 7 (n = 1..3) and P = 365.25 (n = 1..10), coefficients
              stored a1, b1, a2, b2, ...; an empty array adds nothing
-    yhat   = y_scale * g * (1 + s)
+    yhat   = y_scale * g * (1 + s), or y_scale * (g + s) where seasonality is additive
     h      = max(t - 1, 0);  S = number of changepoints;  lam = mean |delta|
-    var    = sigma^2 + (1 + s)^2 * 2*S*lam^2 * h^3 / 3
+    var    = sigma^2 + (1 + s)^2 * 2*S*lam^2 * h^3 / 3, without (1 + s)^2 where seasonality is additive
     bounds = yhat -/+ z * y_scale * sqrt(var)
 
 The second variance term is that of future trend changes arriving at the
@@ -115,14 +115,23 @@ def with_seasonality(df: DataFrame, ds: str = "ds", config: ModelConfig = DEFAUL
     )
 
 
-def with_point_forecast(df: DataFrame) -> DataFrame:
-    """Add ``yhat = y_scale * g * (1 + s)``, with no clipping or rounding."""
-    return df.withColumn("yhat", F.col("y_scale") * F.col("_g") * (F.lit(1.0) + F.col("_s")))
+def additive(df: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> Column:
+    """Whether a row's seasonality is additive: by its own ``seasonality_mode`` if it has one, else by the settings."""
+    mode = F.lit(config.seasonality_mode)
+    if "seasonality_mode" in df.columns:
+        mode = F.coalesce("seasonality_mode", mode)
+    return mode == "additive"
+
+
+def with_point_forecast(df: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add ``yhat`` from the trend and the seasonal effects, with no clipping or rounding."""
+    scale, g, s = F.col("y_scale"), F.col("_g"), F.col("_s")
+    return df.withColumn("yhat", F.when(additive(df, config), scale * (g + s)).otherwise(scale * g * (F.lit(1.0) + s)))
 
 
 def with_intervals(df: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add ``yhat_lower`` and ``yhat_upper``: noise plus future trend-change variance, normal quantile."""
-    factor = F.lit(1.0) + F.col("_s")
+    factor = F.when(additive(df, config), 1.0).otherwise(F.lit(1.0) + F.col("_s"))
     rate = F.col(UNCERTAINTY_RATE) if UNCERTAINTY_RATE in df.columns else None
     var = F.col("sigma") * F.col("sigma") + factor * factor * trend_uncertainty(F.col("_t"), rate)
     half = F.lit(config.z) * F.col("y_scale") * F.sqrt(var)
@@ -139,7 +148,7 @@ def with_forecast(df: DataFrame, ds: str = "ds", config: ModelConfig = DEFAULT_C
     With ``components`` the trend (in data units), weekly and yearly parts
     are kept as ``trend``, ``weekly`` and ``yearly``.
     """
-    out = with_intervals(with_point_forecast(with_seasonality(with_trend(df, ds), ds, config)), config)
+    out = with_intervals(with_point_forecast(with_seasonality(with_trend(df, ds), ds, config), config), config)
     if components:
         out = (
             out.withColumn("trend", F.col("y_scale") * F.col("_g"))

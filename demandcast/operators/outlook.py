@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_CONFIG, ModelConfig
-from demandcast.functions.scoring import UNCERTAINTY_RATE, with_point_forecast, with_seasonality, with_trend
+from demandcast.functions.scoring import UNCERTAINTY_RATE, additive, with_point_forecast, with_seasonality, with_trend
 from demandcast.schemas import KEYS
 
 
@@ -23,8 +23,8 @@ def total_demand(models: DataFrame, periods: int = 90, config: ModelConfig = DEF
     only running sums of ``w*a^2`` and ``w*a^3``, so no pairs of days are made.
     """
     days = models.withColumn("_i", F.explode(F.sequence(F.lit(1), F.lit(periods)))).withColumn("ds", F.date_add("end_ds", F.col("_i")))
-    scored = with_point_forecast(with_seasonality(with_trend(days), config=config))
-    w, h = 1 + F.col("_s"), F.col("_i") / F.datediff("end_ds", "start_ds")
+    scored = with_point_forecast(with_seasonality(with_trend(days), config=config), config)
+    w, h = F.when(additive(days, config), 1.0).otherwise(1 + F.col("_s")), F.col("_i") / F.datediff("end_ds", "start_ds")
     before = Window.partitionBy(*KEYS).orderBy("_i").rowsBetween(Window.unboundedPreceding, -1)
     squares, cubes = (F.coalesce(F.sum(w * F.pow(h, F.lit(n))).over(before), F.lit(0.0)) for n in (2, 3))
     # twice the pairs with earlier days, and the day with itself

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from contextlib import contextmanager
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_CONFIG
 from demandcast.functions.scoring import with_forecast
-from demandcast.operators.fit import fit_models, fit_series, negative_log_posterior, seasonal_design
+from demandcast.operators import fit as solver
+from demandcast.operators.fit import Posterior, fit_models, fit_series, seasonal_design
 from demandcast.plans import training
 from demandcast.schemas import MODEL_SCHEMA
 from tests.compare import duck
@@ -74,19 +77,55 @@ def test_fit_is_a_minimum_of_the_objective(seasonal):
     xs, _, _ = seasonal_design(U, DEFAULT_CONFIG)
     beta = np.asarray(fit["beta_weekly"] + fit["beta_yearly"])
     delta = np.asarray(fit["delta"])
-    best = negative_log_posterior(ys, T, xs, hinge, fit["m"], fit["k"], delta, beta, fit["sigma"])
+    posterior = Posterior(ys, np.column_stack([np.ones(len(T)), T, hinge]), xs, DEFAULT_CONFIG)
+    theta = np.concatenate([[fit["m"], fit["k"]], delta])
+    best = posterior.value(theta, beta, fit["sigma"] ** 2)
     rng = np.random.default_rng(3)
     for _ in range(300):
         e = 10 ** rng.uniform(-6, -3)
-        trial = negative_log_posterior(
-            ys, T, xs, hinge,
-            fit["m"] + e * rng.normal(), fit["k"] + e * rng.normal(),
-            delta + e * rng.normal(size=delta.size), beta + e * rng.normal(size=beta.size),
-            fit["sigma"] * (1 + e * rng.normal()),
+        trial = posterior.value(
+            theta + e * rng.normal(size=theta.size),
+            beta + e * rng.normal(size=beta.size),
+            (fit["sigma"] * (1 + e * rng.normal())) ** 2,
         )
         assert trial >= best - 1e-4 * abs(best) * 1e-3
 
 
+@pytest.mark.parametrize("mode", ["multiplicative", "additive"])
+def test_short_noisy_series_settle(mode):
+    """Series of few noisy days, where trend, seasonality and noise all compete, end well below the limit of rounds."""
+    rng = np.random.default_rng(4)
+    config = replace(DEFAULT_CONFIG, seasonality_mode=mode)
+    for n in (10, 25, 40, 60, 120):
+        for y in (rng.poisson(20, n), rng.normal(100, 60, n), rng.poisson(0.3, n)):
+            with limit_of_rounds(60):
+                assert fit_series(DAYS[:n], y.astype(float), config)["status"] == "ok"
+
+
+@contextmanager
+def limit_of_rounds(most):
+    before, solver.MAX_ROUNDS = solver.MAX_ROUNDS, most
+    try:
+        yield
+    finally:
+        solver.MAX_ROUNDS = before
+
+
+def test_fit_that_does_not_settle_fails(spark):
+    days = pd.DataFrame({"store": 1, "item": 1, "ds": [EPOCH + dt.timedelta(days=d) for d in range(40)], "y": np.arange(40.0) % 9})
+    with limit_of_rounds(0):
+        assert solver._fit_group(days, DEFAULT_CONFIG, EPOCH, ())["status"].tolist() == ["failed"]
+
+
+def test_additive_seasonality_is_recovered():
+    y = 20 + 30 * T + 5 * np.sin(2 * np.pi * U / 7)
+    errors = {}
+    for mode in ("multiplicative", "additive"):
+        found = fit_series(DAYS, y, replace(DEFAULT_CONFIG, seasonality_mode=mode))
+        errors[mode] = found["sigma"] * found["y_scale"]
+    assert errors["additive"] < 0.01 < errors["multiplicative"]
+
+
 def test_gaps_stay_gaps_and_fit_holds(seasonal):
     truth, y = seasonal
     keep = np.random.default_rng(2).random(len(DAYS)) > 0.3
