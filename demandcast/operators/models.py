@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from demandcast.config import DEFAULT_CONFIG, ModelConfig
 from demandcast.functions.scoring import with_forecast, with_model_constants
 from demandcast.schemas import KEYS
+from demandcast.sources.store import committed_batches, read_latest_batch, replace_table
 
 RECENCY = ("training_date", "saved_at", "model_id")
 
@@ -42,6 +43,27 @@ def publish_models(current: DataFrame, saves: DataFrame, keys=KEYS) -> DataFrame
     return current_models(current.unionByName(saves.select(*current.columns)), keys)
 
 
+def with_identity(models: DataFrame) -> DataFrame:
+    """Fitted models with an id that follows from their content, and the time they are published."""
+    model_id = F.xxhash64(*KEYS, "training_date", "n_obs", "k", "m", "sigma")
+    return models.withColumns({"model_id": model_id, "saved_at": F.current_timestamp()})
+
+
+def merge_promoted(first: DataFrame, promoted: DataFrame, path: str) -> DataFrame:
+    """Put promoted models in place of their series' rows in the current-model table at ``path``.
+
+    The table starts as ``first``. Models that are current already change
+    nothing, and no new version is written when there are no others.
+    """
+    spark = promoted.sparkSession
+    stored = committed_batches(spark, path)
+    current = read_latest_batch(spark, path, first.schema) if stored else first
+    fresh = promoted.join(current, [*KEYS, "model_id"], "left_anti")
+    if stored and fresh.isEmpty():
+        return current
+    return replace_table(current.join(fresh, list(KEYS), "left_anti").unionByName(fresh), path)
+
+
 def _strictly_increasing_inside_unit(arr: F.Column) -> F.Column:
     ok = F.forall(
         F.transform(arr, lambda x, i: (x > 0.0) & (x < 1.0) & ((i == 0) | (x > F.get(arr, i - 1)))),

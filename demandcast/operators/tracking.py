@@ -59,38 +59,38 @@ def run_name() -> F.Column:
     return F.format_string("store=%d_item%d", F.col("store"), F.col("item"))
 
 
-def run_id(experiment: F.Column) -> F.Column:
-    return F.sha2(
-        F.concat_ws("|", experiment, F.col("training_date").cast("string"), F.col("store").cast("string"), F.col("item").cast("string")),
-        256,
-    )
+def run_id(experiment: F.Column, keys: tuple[str, ...] = RUN_KEYS) -> F.Column:
+    return F.sha2(F.concat_ws("|", experiment, *(F.col(key).cast("string") for key in keys)), 256)
+
 
+def run_records(evaluation: DataFrame, experiment: str, keys: tuple[str, ...] = RUN_KEYS) -> DataFrame:
+    """One run per evaluation row, with a run id stable across reruns.
 
-def run_records(evaluation: DataFrame, experiment: str) -> DataFrame:
-    """One run per evaluation row, with a run id stable across reruns."""
+    ``keys`` name a run: the training date and the series, then whatever else tells runs apart.
+    """
     return evaluation.select(
-        run_id(F.lit(experiment)).alias("run_id"),
+        run_id(F.lit(experiment), keys).alias("run_id"),
         F.lit(experiment).alias("experiment"),
         run_name().alias("run_name"),
-        *RUN_KEYS,
+        *keys,
     )
 
 
-def metric_records(evaluation: DataFrame) -> DataFrame:
-    """Three rows per run: ``mae``, ``mse`` and ``rmse`` as stored (float), widened to double."""
+def metric_records(evaluation: DataFrame, keys: tuple[str, ...] = RUN_KEYS) -> DataFrame:
+    """Three rows per run: ``mae``, ``mse`` and ``rmse`` as stored, widened to double."""
     return evaluation.select(
-        *RUN_KEYS,
+        *keys,
         F.explode(
             F.array(*[F.struct(F.lit(k).alias("key"), F.col(k).cast("double").alias("value")) for k in METRIC_KEYS])
         ).alias("_m"),
-    ).select(*RUN_KEYS, "_m.key", "_m.value")
+    ).select(*keys, "_m.key", "_m.value")
 
 
 def _bool_text(c: str) -> F.Column:
     return F.when(F.col(c), F.lit("True")).when(~F.col(c), F.lit("False"))
 
 
-def param_records(settings: DataFrame) -> DataFrame:
+def param_records(settings: DataFrame, keys: tuple[str, ...] = RUN_KEYS) -> DataFrame:
     """Eight text rows per run: the keys and the six settings.
 
     Integers print in decimal, ``interval_width`` as the shortest decimal that
@@ -107,9 +107,9 @@ def param_records(settings: DataFrame) -> DataFrame:
         "seasonality_mode": F.col("seasonality_mode"),
     }
     return settings.select(
-        *RUN_KEYS,
+        *keys,
         F.explode(F.array(*[F.struct(F.lit(k).alias("key"), text[k].alias("value")) for k in PARAM_KEYS])).alias("_p"),
-    ).select(*RUN_KEYS, "_p.key", "_p.value")
+    ).select(*keys, "_p.key", "_p.value")
 
 
 def tracking_rows(evaluation: DataFrame, settings: DataFrame, experiment: str) -> DataFrame:

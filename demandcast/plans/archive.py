@@ -89,16 +89,17 @@ def write_evaluation_and_runs(
     tracking_dir: str,
     experiments: DataFrame,
     experiment: str,
+    keys: tuple[str, ...] = TR.RUN_KEYS,
 ) -> DataFrame:
     """Record one tracking run per evaluation row with its metrics and params; reruns add nothing."""
     exp = ensure_experiment_table(spark, experiments, experiment, f"{tracking_dir}/experiments")
     exp_id = exp.first()["experiment_id"]
-    runs = TR.run_records(evaluation, experiment).withColumn("experiment_id", F.lit(exp_id))
+    runs = TR.run_records(evaluation, experiment, keys).withColumn("experiment_id", F.lit(exp_id))
     S.append_new_rows(runs, f"{tracking_dir}/runs", ["run_id"])
-    keyed = runs.select("run_id", *TR.RUN_KEYS)
-    metrics = keyed.join(TR.metric_records(evaluation), list(TR.RUN_KEYS)).select("run_id", "key", "value")
+    keyed = runs.select("run_id", *keys)
+    metrics = keyed.join(TR.metric_records(evaluation, keys), list(keys)).select("run_id", "key", "value")
     S.append_new_rows(metrics, f"{tracking_dir}/run_metrics", ["run_id", "key"])
-    params = keyed.join(TR.param_records(settings), list(TR.RUN_KEYS)).select("run_id", "key", "value")
+    params = keyed.join(TR.param_records(settings, keys), list(keys)).select("run_id", "key", "value")
     return S.append_new_rows(params, f"{tracking_dir}/run_params", ["run_id", "key"])
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import defaultdict
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -11,13 +12,18 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandcast.config import DEFAULT_CONFIG
 from demandcast.functions.scoring import with_forecast
+from demandcast.operators import backtest
 from demandcast.operators import fit as solver
 from demandcast.operators.fit import Posterior, fit_models, fit_series, seasonal_design
 from demandcast.plans import training
+from demandcast.plans.feed import load_complete_history
 from demandcast.schemas import MODEL_SCHEMA
+from demandcast.session import job_dir
+from demandcast.sources import store
 from tests.compare import duck
 
 EPOCH = dt.date(1970, 1, 1)
@@ -417,3 +423,79 @@ def test_grown_archive_keeps_other_runs_and_replaces_its_own(spark, small_dir):
     others = stored.where(F.col("training_date") != replaced)
     assert grown.count() == others.count() + run.count()
     assert others.select(*grown.columns).exceptAll(grown).isEmpty()
+
+
+def seasonal_history(spark):
+    """Made-up series for the test: one whose weekly swing grows with its level, one whose swing stays, and a short one."""
+    rng, rows = np.random.default_rng(5), []
+    for k, d in enumerate(range(START, START + 700)):
+        wave = math.sin(2 * math.pi * d / 7)
+        day = EPOCH + dt.timedelta(days=d)
+        rows.append((1, 1, day, int((20 + k) * (1 + 0.4 * wave) + rng.normal(0, 2))))
+        rows.append((1, 2, day, int(20 + k + 60 * wave + rng.normal(0, 2))))
+    rows.append((1, 3, EPOCH + dt.timedelta(days=START + 660), 4))
+    return spark.createDataFrame(rows, "store int, item int, ds date, y bigint")
+
+
+def test_settings_follow_the_kind_of_seasonality(spark):
+    cutoff = EPOCH + dt.timedelta(days=START + 650)
+    rows = backtest.compare_settings(seasonal_history(spark), cutoff).collect()
+    assert sorted((r.item, r.seasonality_mode, r.yearly_seasonality) for r in rows) == sorted(
+        (item, *candidate) for item in (1, 2) for candidate in backtest.CANDIDATES
+    )
+    assert all(r.n == 50 and r.mae <= r.rmse for r in rows)
+    assert {r.item: r.seasonality_mode for r in rows if r.chosen} == {1: "multiplicative", 2: "additive"}
+    assert all(r.rmse == min(o.rmse for o in rows if o.item == r.item) for r in rows if r.chosen)
+
+
+def test_chosen_settings_are_written_and_recorded(spark, small_dir):
+    rows = training.choose_model_settings(spark, small_dir).collect()
+    assert len({(r.store, r.item) for r in rows}) == sum(r.chosen for r in rows) == len(rows) // 4 > 0
+    base = job_dir(spark, "choose_model_settings", small_dir, dt.date(2017, 10, 1))
+
+    def read(name, schema):
+        return store.read_batches(spark, f"{base}/{name}", StructType.fromDDL(schema))
+
+    settings = read("settings", "store int, item int, seasonality_mode string, yearly_seasonality boolean").collect()
+    assert {tuple(r) for r in settings} == {tuple(r)[:4] for r in rows if r.chosen}
+    params = read("tracking/run_params", "run_id string, key string, value string")
+    runs = params.where("key in ('seasonality_mode', 'yearly_seasonality', 'store', 'item')").groupBy("run_id").pivot("key").agg(F.first("value"))
+    assert {(int(r.store), int(r.item), r.seasonality_mode, r.yearly_seasonality == "True") for r in runs.collect()} == {tuple(r)[:4] for r in rows}
+    before = params.count()
+    training.choose_model_settings(spark, small_dir)
+    assert read("tracking/run_params", "run_id string, key string, value string").count() == before
+
+
+def test_only_better_models_are_promoted(spark, small_dir):
+    cutoff = dt.date(2017, 10, 1)
+    rows = {(r.store, r.item): r for r in training.promote_better_models(spark, small_dir).collect()}
+    history, saved = defaultdict(dict), defaultdict(list)
+    for r in load_complete_history(spark, small_dir).collect():
+        history[r.store, r.item][r.ds] = r.y
+    registry = spark.read.parquet(f"{small_dir}/model_registry.parquet")
+    for r in registry.collect():
+        saved[r.store, r.item].append(r)
+    base = job_dir(spark, "promote_better_models", small_dir, cutoff)
+    current = {(r.store, r.item): r for r in store.read_latest_batch(spark, f"{base}/current_models", registry.schema).collect()}
+    for key, days in history.items():
+        test = {d: y for d, y in days.items() if cutoff <= d < cutoff + dt.timedelta(days=90)}
+        assert (key in rows) == (bool(test) and sum(d < cutoff for d in days) >= 2)
+        if key not in rows:
+            continue
+        old = [r for r in saved[key] if r.status == "ok" and r.end_ds < cutoff]
+        champion = max(old, key=lambda r: (r.training_date, r.saved_at, r.model_id), default=None)
+        row = rows[key]
+        assert (row.n, row.champion_id) == (len(test), champion and champion.model_id)
+        if champion:
+            u = np.array([(d - EPOCH).days for d in test])
+            model = champion.asDict() | {"beta_yearly": champion.beta_yearly or [0.0] * 20}
+            e = np.array(list(test.values())) - predict(dict(model, start_day=(model["start_ds"] - EPOCH).days, end_day=(model["end_ds"] - EPOCH).days), u)
+            assert row.champion_rmse == pytest.approx(math.sqrt(np.mean(e**2)), rel=1e-9)
+        assert row.promote == (champion is None or row.challenger_rmse < row.champion_rmse)
+    assert {k for k, r in current.items() if r.training_date == cutoff and r.model_id not in {s.model_id for s in saved[k]}} == {
+        k for k, r in rows.items() if r.promote
+    }
+    assert set(saved) <= set(current)
+    training.promote_better_models(spark, small_dir)
+    again = {(r.store, r.item): r for r in store.read_latest_batch(spark, f"{base}/current_models", registry.schema).collect()}
+    assert again == current
