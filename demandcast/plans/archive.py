@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,6 +115,16 @@ _EXPERIMENT_SCHEMA = T.StructType(
 )
 
 
+def known_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The experiment registry of a folder of tables; an empty one where the folder has none."""
+    try:
+        return read_table(spark, tables_dir, EXPERIMENT_REGISTRY)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _EXPERIMENT_SCHEMA)
+
+
 def ensure_experiment_table(spark: SparkSession, given: DataFrame, name: str, path: str) -> DataFrame:
     """Look ``name`` up in the given registry plus experiments created earlier; create it if absent."""
     created = S.read_batches(spark, path, _EXPERIMENT_SCHEMA)
@@ -147,7 +158,7 @@ def evaluate_forecasts(
         evaluation,
         S.replace_table(E.series_settings(archive, cutoff), f"{base}/settings"),
         f"{base}/tracking",
-        read_table(spark, tables_dir, EXPERIMENT_REGISTRY),
+        known_experiments(spark, tables_dir),
         experiment,
     )
     return evaluation
@@ -339,7 +350,7 @@ def interval_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ensure_experiments(spark: SparkSession, tables_dir: str, name: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """The active experiment with exactly this name, or a newly created one appended to the registry."""
     path = f"{job_dir(spark, 'ensure_experiments', tables_dir)}/experiments"
-    return ensure_experiment_table(spark, read_table(spark, tables_dir, EXPERIMENT_REGISTRY), name, path)
+    return ensure_experiment_table(spark, known_experiments(spark, tables_dir), name, path)
 
 
 RUN_NAMES_SQL = ARCHIVE_CTES_SQL + """
@@ -436,7 +447,7 @@ def track_evaluation_runs(
     evaluation = S.replace_table(E.evaluate_forecasts(archive, cutoff), f"{base}/evaluation")
     settings = S.replace_table(E.series_settings(archive, cutoff), f"{base}/settings")
     write_evaluation_and_runs(
-        spark, evaluation, settings, f"{base}/tracking", read_table(spark, tables_dir, EXPERIMENT_REGISTRY), experiment
+        spark, evaluation, settings, f"{base}/tracking", known_experiments(spark, tables_dir), experiment
     )
     return TR.tracking_rows(evaluation, settings, experiment)
 

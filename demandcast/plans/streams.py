@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.operators import models as M
+from demandcast.operators.archive import interval_breaches
 from demandcast.schemas import HISTORY_SCHEMA, PREDICTION_COLUMNS
 from demandcast.session import job_dir
 from demandcast.sources import store as S
@@ -78,72 +79,56 @@ def dedupe_request_stream(
     return read_upserted(spark, f"{base}/first_copies", ["request_id"], _FIRST_COPY_SCHEMA)
 
 
-def _land_once_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    feed = stream_table(spark, tables_dir, SALES_FEED, max_files_per_trigger)
-    return SF.land_once_stream(feed, read_table(spark, tables_dir, LANDING_LOG))
+_DELIVERY_SUMS_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("landed_at", T.TimestampType()), *HISTORY_SCHEMA.fields]
+)
+
+
+def _history_so_far(spark: SparkSession, tables_dir: str, base: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Add all lines that arrived since the last run to the daily sums, and return the history they give."""
+    lines = SF.lines_stream(stream_table(spark, tables_dir, SALES_FEED, max_files_per_trigger))
+    writer = SF.delivery_sums_stream(lines).writeStream.outputMode("update").foreachBatch(upsert_writer(f"{base}/sums"))
+    run_available(writer, f"{base}/checkpoint")
+    keys = [name for name in _DELIVERY_SUMS_SCHEMA.fieldNames() if name != "y"]
+    compact_upserted(spark, f"{base}/sums", keys, _DELIVERY_SUMS_SCHEMA)
+    sums = read_upserted(spark, f"{base}/sums", keys, _DELIVERY_SUMS_SCHEMA)
+    return SF.history_now(sums, read_table(spark, tables_dir, LANDING_LOG)).select(*HISTORY_SCHEMA.fieldNames())
 
 
 def stream_daily_history(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Daily sums per series kept current as sales lines arrive; equals the complete history."""
+    """Daily sums per series kept current as sales lines and log entries arrive; equals the complete history."""
     base = _base(spark, "stream_daily_history", tables_dir, work_dir)
-    sums = SF.daily_sums_stream(_land_once_stream(spark, tables_dir, max_files_per_trigger))
-    writer = sums.writeStream.outputMode("update").foreachBatch(upsert_writer(f"{base}/history"))
-    run_available(writer, f"{base}/checkpoint")
-    compact_upserted(spark, f"{base}/history", ["store", "item", "ds"], HISTORY_SCHEMA)
-    latest = read_upserted(spark, f"{base}/history", ["store", "item", "ds"], HISTORY_SCHEMA)
-    return latest.where(F.col("y").isNotNull())
+    return _history_so_far(spark, tables_dir, base, max_files_per_trigger)
 
 
 def stream_feed_validation(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Validate arriving land-once lines into a clean table and a quarantine, each line once."""
+    """Validate arriving lines into a clean table and a quarantine, each line once.
+
+    Both tables keep the lines of all deliveries; the result has those that count by the log as it is now.
+    """
     base = _base(spark, "stream_feed_validation", tables_dir, work_dir)
-    parsed = _land_once_stream(spark, tables_dir, max_files_per_trigger)
-    writer = parsed.writeStream.foreachBatch(SF.validation_writer(f"{base}/clean", f"{base}/quarantine"))
+    lines = SF.lines_stream(stream_table(spark, tables_dir, SALES_FEED, max_files_per_trigger))
+    writer = lines.writeStream.foreachBatch(SF.validation_writer(f"{base}/clean", f"{base}/quarantine"))
     run_available(writer, f"{base}/checkpoint")
-    clean = S.read_if_exists(spark, f"{base}/clean")
-    quarantine = S.read_if_exists(spark, f"{base}/quarantine")
-    out = []
-    if clean is not None:
-        out.append(clean.select("file_name", "line_no", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")))
-    if quarantine is not None:
-        out.append(quarantine.select("file_name", "line_no", F.lit(False).alias("valid"), "reason"))
-    if not out:
-        return spark.createDataFrame([], "file_name string, line_no int, valid boolean, reason string")
-    result = out[0]
-    for extra in out[1:]:
-        result = result.unionByName(extra)
-    return result
-
-
-_BREACH_SCHEMA = T.StructType(
-    [
-        T.StructField("training_date", T.DateType()),
-        T.StructField("store", T.IntegerType()),
-        T.StructField("item", T.IntegerType()),
-        T.StructField("ds", T.DateType()),
-        T.StructField("actual", T.LongType()),
-        T.StructField("yhat", T.FloatType()),
-        T.StructField("yhat_lower", T.FloatType()),
-        T.StructField("yhat_upper", T.FloatType()),
-        T.StructField("direction", T.StringType()),
-    ]
-)
+    log = read_table(spark, tables_dir, LANDING_LOG)
+    found = spark.createDataFrame([], "file_name string, line_no int, valid boolean, reason string")
+    for name, valid in (("clean", True), ("quarantine", False)):
+        stored = S.read_if_exists(spark, f"{base}/{name}")
+        if stored is not None:
+            reason = F.lit(None).cast("string").alias("reason") if valid else F.col("reason")
+            lines = SF.of_chosen_deliveries(stored, log)
+            found = found.unionByName(lines.select("file_name", "line_no", F.lit(valid).alias("valid"), reason))
+    return found
 
 
 def stream_interval_breaches(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Flag days outside stored forecast intervals as their sales arrive; flags follow later lines."""
+    """Flag days outside stored forecast intervals as their sales arrive; flags follow later lines and log entries."""
     base = _base(spark, "stream_interval_breaches", tables_dir, work_dir)
-    sums = SF.daily_sums_stream(_land_once_stream(spark, tables_dir, max_files_per_trigger))
-    archive = read_table(spark, tables_dir, FORECAST_ARCHIVE)
-    writer = sums.writeStream.outputMode("update").foreachBatch(SF.breach_writer(f"{base}/flags", archive))
-    run_available(writer, f"{base}/checkpoint")
-    flag_keys = ["training_date", "store", "item", "ds"]
-    compact_upserted(spark, f"{base}/flags", flag_keys, _BREACH_SCHEMA)
-    latest = read_upserted(spark, f"{base}/flags", flag_keys, _BREACH_SCHEMA)
-    return latest.where(F.col("direction").isNotNull())
+    history = _history_so_far(spark, tables_dir, base, max_files_per_trigger)
+    return S.replace_table(interval_breaches(read_table(spark, tables_dir, FORECAST_ARCHIVE), history), f"{base}/flags")

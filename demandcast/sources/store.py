@@ -9,7 +9,13 @@ kept as numbered batch folders plus a small commit log:
 * readers read the committed batches only.
 
 A run that stops part way therefore leaves nothing visible, and the next run
-reuses the batch number. The commit log holds one tiny row per run.
+reuses the batch number. The commit log holds one tiny row per run, with a digest
+of the rows written: a new version that equals the last one is not committed, so
+reruns on unchanged input keep storage level.
+
+A table can also be replaced part by part, for example one training date at a
+time. A batch then names the parts it holds, and readers take each part from the
+newest batch that has it.
 """
 
 from __future__ import annotations
@@ -17,14 +23,19 @@ from __future__ import annotations
 import datetime as dt
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 _COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType(
-    [T.StructField("batch", T.LongType()), T.StructField("committed_at", T.TimestampType())]
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("digest", T.StringType()),
+        T.StructField("parts", T.ArrayType(T.StringType())),
+    ]
 )
 
 
@@ -40,17 +51,29 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
         raise
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there."""
-    return _read_or_none(spark, path)
+    return _read_or_none(spark, path, schema)
+
+
+def _commits(spark: SparkSession, table: str) -> list[T.Row]:
+    """The table's commit log, in order."""
+    log = _read_or_none(spark, f"{table}/{_COMMITS}", _COMMIT_SCHEMA)
+    return [] if log is None else sorted(log.collect(), key=lambda row: row.batch)
+
+
+def _commit(spark: SparkSession, table: str, batch: int, digest: str | None = None, parts: list[str] | None = None) -> None:
+    row = (batch, dt.datetime.now(dt.timezone.utc), digest, parts)
+    spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/{_COMMITS}")
+
+
+def _batch_path(table: str, batch: int) -> str:
+    return f"{table}/batch={batch:06d}"
 
 
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
     """Batch numbers recorded in the table's commit log, ascending."""
-    log = _read_or_none(spark, f"{table}/{_COMMITS}", _COMMIT_SCHEMA)
-    if log is None:
-        return []
-    return sorted({row.batch for row in log.select("batch").distinct().collect()})
+    return sorted({row.batch for row in _commits(spark, table)})
 
 
 def append_batch(df: DataFrame, table: str, manifest: DataFrame | None = None) -> int:
@@ -66,9 +89,7 @@ def append_batch(df: DataFrame, table: str, manifest: DataFrame | None = None) -
     df.write.mode("overwrite").parquet(f"{table}/batch={batch:06d}")
     if manifest is not None:
         manifest.write.mode("overwrite").parquet(f"{table}/_manifest/batch={batch:06d}")
-    spark.createDataFrame([(batch, dt.datetime.now(dt.timezone.utc))], _COMMIT_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{table}/{_COMMITS}")
+    _commit(spark, table, batch)
     return batch
 
 
@@ -113,13 +134,59 @@ def replace_table(df: DataFrame, path: str, single_file: bool = False) -> DataFr
     """Write ``df`` as the newest version of the table at ``path`` and return that version.
 
     Earlier versions stay, so frames that still read them keep working and a
-    write that stops part way changes nothing.
+    write that stops part way changes nothing. When the rows equal those of the
+    last version, that one is returned and the next write reuses the space.
     Writing in parallel is the default; ``single_file`` folds the output into
     one file for small tables that a person downloads.
     """
-    out = df.repartition(1) if single_file else df
-    batch = append_batch(out, path)
-    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/batch={batch:06d}")
+    batch = _write_version(df.repartition(1) if single_file else df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(_batch_path(path, batch))
+
+
+def _write_version(df: DataFrame, path: str, parts: list[str] | None = None) -> int:
+    """Write and commit ``df`` unless it equals the last batch with the same parts; returns the batch that holds it."""
+    spark, commits = df.sparkSession, _commits(df.sparkSession, path)
+    batch, seen, row = commits[-1].batch + 1 if commits else 0, Observation(), F.xxhash64(*df.columns)
+    low = F.sum(row.bitwiseAND(F.lit(0xFFFFFFFF)))  # tells apart rows that cancel out in the exclusive or
+    seen_rows = df.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(row).alias("all"), low.alias("low"))
+    seen_rows.write.mode("overwrite").parquet(_batch_path(path, batch))
+    digest = f"{seen.get['n']}.{seen.get['all']}.{seen.get['low']}.{df.schema.simpleString()}"
+    last = next((c for c in reversed(commits) if c.parts == parts), None)
+    replaced = last and parts and any(set(c.parts or ()) & set(parts) for c in commits if c.batch > last.batch)
+    if last and last.digest == digest and not replaced:
+        return last.batch
+    _commit(spark, path, batch, digest, parts)
+    return batch
+
+
+def replace_parts(df: DataFrame, path: str, column: str, values: list[object]) -> DataFrame:
+    """Replace the parts of a table where ``column`` has one of ``values`` by ``df``, and return the whole table.
+
+    Only the new rows are written; all other parts stay as they are.
+    """
+    _write_version(df, path, sorted(f"{column}={value}" for value in values))
+    return read_parts(df.sparkSession, path, df.schema)
+
+
+def read_parts(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The present content of a table: its newest version, or each part from the newest batch that has it.
+
+    None when nothing was committed.
+    """
+    commits = _commits(spark, path)
+    if not commits:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    if commits[-1].parts is None:
+        return reader.parquet(_batch_path(path, commits[-1].batch))
+    newest = {part: commit.batch for commit in commits for part in commit.parts or ()}
+    found = None
+    for batch in sorted(set(newest.values())):
+        column = next(part for part, own in newest.items() if own == batch).partition("=")[0]
+        values = [part.partition("=")[2] for part, own in newest.items() if own == batch]
+        rows = reader.parquet(_batch_path(path, batch)).where(F.col(column).cast("string").isin(values))
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

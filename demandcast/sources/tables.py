@@ -1,14 +1,17 @@
 """Read the project's tables from a folder.
 
 Each table is stored as ``<folder>/<name>.parquet`` (a file or a folder of
-part files). Readers take the folder as an argument; nothing here knows
-where tables live.
+part files), or as a table that jobs write, ``<folder>/<name>`` with its commit
+log. Readers take the folder as an argument; nothing here knows where tables live.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from demandcast.sources.store import read_parts
+
 SALES_FEED = "sales_feed"
 LANDING_LOG = "landing_log"
 MODEL_REGISTRY = "model_registry"
@@ -22,7 +25,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """The table as it is now; of a table that jobs write, what is committed."""
+    try:
+        return spark.read.parquet(table_path(tables_dir, name))
+    except AnalysisException as error:
+        stored = read_parts(spark, f"{tables_dir.rstrip('/')}/{name}") if error.getCondition() == "PATH_NOT_FOUND" else None
+        if stored is None:
+            raise
+        return stored
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

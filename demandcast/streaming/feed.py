@@ -1,11 +1,14 @@
 """Streaming jobs over arriving sales lines.
 
-Lines are matched against the static land-once decisions (a stream-static
-join), so stopped landings and later resends never enter. A line loaded
-twice is dropped by streaming de-duplication on ``(file_name, line_no)``.
-Lines may arrive in any order and dated long ago: no watermark drops
-anything, so the de-duplication and daily-sum state grow with the keys seen;
-on large inputs use the RocksDB state store provider.
+Which delivery of a file counts is known only from the delivery log, and the log
+may lag behind the lines: a delivery can be logged after its lines arrived, and
+an earlier complete delivery after a later one. The streams therefore keep what
+arrived by delivery, and the log as it is decides when results are read. No line
+waits, none is lost, and nothing has to be taken back.
+
+A line loaded twice is dropped by streaming de-duplication. Lines may arrive in
+any order and dated long ago: no watermark drops anything, so the state grows with
+the keys seen; on large inputs use the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -13,29 +16,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.operators.archive import flag_breaches
-from demandcast.operators.evaluate import distinct_forecasts
 from demandcast.schemas import KEYS
 from demandcast.sources import landing
-from demandcast.streaming.sinks import upsert_writer
 
+DELIVERY = ("file_name", "landed_at")
 
-def land_once_stream(feed_stream: DataFrame, landing_log: DataFrame) -> DataFrame:
-    """Parsed lines of each file's chosen delivery, each ``(file_name, line_no)`` once."""
-    chosen = landing.chosen_deliveries(landing_log).select("file_name", "landed_at")
-    lines = feed_stream.join(chosen, ["file_name", "landed_at"], "inner")
-    return landing.parse_sales_lines(lines).dropDuplicates(["file_name", "line_no"])
 
+def lines_stream(feed_stream: DataFrame) -> DataFrame:
+    """Parsed lines of all deliveries, each line of a delivery once."""
+    return landing.parse_sales_lines(feed_stream).dropDuplicates([*DELIVERY, "line_no"])
 
-def daily_sums_stream(parsed: DataFrame) -> DataFrame:
-    """Running daily sums per series and day with no null key, updated as lines arrive."""
+
+def delivery_sums_stream(parsed: DataFrame) -> DataFrame:
+    """Running daily sums per delivery and series with no null key, updated as lines arrive."""
     return (
         parsed.where(F.col("store").isNotNull() & F.col("item").isNotNull() & F.col("date").isNotNull())
-        .groupBy("store", "item", F.col("date").alias("ds"))
+        .groupBy(*DELIVERY, *KEYS, F.col("date").alias("ds"))
         .agg(F.sum("sales").cast("bigint").alias("y"))
     )
 
 
+def of_chosen_deliveries(rows: DataFrame, landing_log: DataFrame) -> DataFrame:
+    """Rows of each file's first complete delivery, as the log has it now."""
+    return rows.join(landing.chosen_deliveries(landing_log).select(*DELIVERY), list(DELIVERY), "left_semi")
+
+
+def history_now(delivery_sums: DataFrame, landing_log: DataFrame) -> DataFrame:
+    """The complete daily history: sums of the deliveries that count, without days whose sales are all unreadable."""
+    days = of_chosen_deliveries(delivery_sums, landing_log).groupBy(*KEYS, "ds")
+    return days.agg(F.sum("y").cast("bigint").alias("y")).where(F.col("y").isNotNull())
+
+
 def validation_writer(clean_path: str, quarantine_path: str):
     """``foreachBatch`` function splitting checked lines into the clean table and the quarantine."""
 
@@ -52,20 +63,3 @@ def validation_writer(clean_path: str, quarantine_path: str):
             checked.unpersist()
 
     return write
-
-
-def breach_writer(path: str, forecast_archive: DataFrame):
-    """``foreachBatch`` function re-flagging every stored forecast of the days whose sums changed.
-
-    Each changed day writes all its forecast rows with the current flag (null
-    when inside the interval), so a flag cleared by later lines is replaced.
-    """
-    stored = forecast_archive.select("training_date", *KEYS, "ds", "yhat", "yhat_lower", "yhat_upper")
-
-    def transform(changed: DataFrame) -> DataFrame:
-        # only the archive rows of the days this micro-batch changed are matched and de-duplicated
-        days = changed.withColumnRenamed("y", "actual")
-        matched = stored.join(days, [*KEYS, "ds"])
-        return flag_breaches(distinct_forecasts(matched))
-
-    return upsert_writer(path, transform)

@@ -19,7 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+
+from demandcast.sources.store import read_if_exists
 
 BATCH_COLUMN = "batch"
 
@@ -38,18 +39,8 @@ _SNAPSHOTS = "_snapshots"
 _SNAPSHOT_LOG = T.StructType([T.StructField("upto", T.LongType())])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
-
-
 def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    log = _read(spark, f"{path}/{_SNAPSHOTS}/_log", _SNAPSHOT_LOG)
+    log = read_if_exists(spark, f"{path}/{_SNAPSHOTS}/_log", _SNAPSHOT_LOG)
     if log is None:
         return None
     return log.agg(F.max("upto")).first()[0]
@@ -68,7 +59,7 @@ def read_upserted(spark: SparkSession, path: str, keys: list[str], schema: T.Str
     if upto is not None:
         snapshot = spark.read.schema(schema).parquet(f"{path}/{_SNAPSHOTS}/upto={upto:012d}")
         parts.append(snapshot.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")))
-    stored = _read(spark, path)
+    stored = read_if_exists(spark, path)
     if stored is not None:
         recent = stored if upto is None else stored.where(F.col(BATCH_COLUMN) > upto)
         parts.append(recent.select(*schema.fieldNames(), F.col(BATCH_COLUMN).cast("long")))
@@ -84,7 +75,7 @@ def compact_upserted(spark: SparkSession, path: str, keys: list[str], schema: T.
     The snapshot becomes visible only once its number is logged; an
     interrupted compaction leaves readers on the previous snapshot.
     """
-    stored = _read(spark, path)
+    stored = read_if_exists(spark, path)
     if stored is None:
         return
     newest = stored.agg(F.max(BATCH_COLUMN)).first()[0]

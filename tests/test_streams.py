@@ -62,6 +62,23 @@ def test_stream_in_batches_with_restart_equals_batch(spark, odd_dir, name, strea
     assert again.count() == result.count()
 
 
+@pytest.mark.parametrize("name,streamed,job,sql", [c for c in CASES if c[1] == "sales_feed"], ids=[c[0] for c in CASES if c[1] == "sales_feed"])
+def test_log_that_lags_behind_the_lines(spark, odd_dir, name, streamed, job, sql):
+    """All lines arrive first, then the log in random order: later deliveries of a file before earlier ones too."""
+    folder, files = split_tables(odd_dir, streamed, parts=2)
+    log = pq.read_table(Path(odd_dir) / "landing_log.parquet")
+    order = np.random.default_rng(3).permutation(log.num_rows)
+    work = tempfile.mkdtemp(prefix=f"{name}-")
+    for part, share in zip(files, (0.3, 0.6), strict=True):
+        deliver([part], folder)
+        pq.write_table(log.take(order[: int(share * len(order))]), folder / "landing_log.parquet")
+        early = job(spark, str(folder), work_dir=work).count()
+    shutil.copy(Path(odd_dir) / "landing_log.parquet", folder / "landing_log.parquet")
+    result = job(spark, str(folder), work_dir=work)
+    assert_frames_match(result, duck(odd_dir), sql)
+    assert early < result.count()
+
+
 def test_stream_with_rocksdb_state_store(spark, odd_dir):
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key)

@@ -19,7 +19,7 @@ from demandcast.functions.scoring import with_forecast
 from demandcast.operators import backtest
 from demandcast.operators import fit as solver
 from demandcast.operators.fit import Posterior, fit_models, fit_series, seasonal_design
-from demandcast.plans import training
+from demandcast.plans import archive, training
 from demandcast.plans.feed import load_complete_history
 from demandcast.schemas import MODEL_SCHEMA
 from demandcast.session import job_dir
@@ -425,6 +425,33 @@ def test_grown_archive_keeps_other_runs_and_replaces_its_own(spark, small_dir):
     assert others.select(*grown.columns).exceptAll(grown).isEmpty()
 
 
+def test_archive_keeps_every_run_and_can_be_evaluated(spark, odd_dir):
+    days = [dt.date(2018, 5, 1), dt.date(2018, 6, 1)]
+    for day in [*days, days[0]]:
+        grown = training.grow_forecast_archive(spark, odd_dir, day)
+    folder = training.archive_folder(spark, odd_dir)
+    assert len(store.committed_batches(spark, f"{folder}/forecast_archive")) == 3  # a rerun adds nothing
+    given = spark.read.parquet(f"{odd_dir}/forecast_archive.parquet").distinct()
+    counts = {r.training_date: r["count"] for r in grown.groupBy("training_date").count().collect()}
+    assert counts == {r.training_date: r["count"] for r in given.groupBy("training_date").count().collect()} | {
+        day: training.train_forecasts(spark, odd_dir, day).count() for day in days
+    }
+    metrics = archive.best_run_per_series(spark, folder)
+    assert metrics.count() == grown.where("ds < '2018-01-01' and y is not null").select("store", "item").distinct().count()
+    evaluated = archive.evaluate_forecasts(spark, folder)
+    assert {r.training_date for r in evaluated.select("training_date").distinct().collect()} == set(counts)
+
+
+def test_reruns_keep_storage_level(spark, scratch):
+    path, rows = f"{scratch}/level", spark.range(100)
+    for _ in range(5):
+        assert store.replace_table(rows, path).count() == 100
+    assert store.committed_batches(spark, path) == [0]
+    assert store.replace_table(spark.range(99), path).count() == 99
+    assert store.replace_table(rows, path).count() == 100
+    assert store.committed_batches(spark, path) == [0, 1, 2]
+
+
 def seasonal_history(spark):
     """Made-up series for the test: one whose weekly swing grows with its level, one whose swing stays, and a short one."""
     rng, rows = np.random.default_rng(5), []
