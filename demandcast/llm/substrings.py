@@ -28,6 +28,8 @@ from demandcast.sources.tables import read_table
 WINDOW_WORDS = 20
 #: Bytes of texts whose repeats are settled together before anything is sent.
 RUN_BYTES = 4 << 20
+#: Bytes of texts whose suffixes make one group: about 32 MB of hashes and places.
+GROUP_BYTES = 16 << 20
 #: Letters that make a prefix long enough, and the most words it may take.
 PREFIX_LETTERS, PREFIX_WORDS = 24, 8
 #: Id that stands for null: it comes after every other.
@@ -191,12 +193,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, parts: int | Non
     per input row: ``doc_id, n_words, n_removed, text`` (the words that stay,
     joined by one space). A null text has no words, a text shorter than the
     window keeps them all, and rows that repeat both id and text are one
-    document. ``parts`` is the number of groups of suffixes, by default four for
-    each shuffle partition. An empty table gives an empty result.
+    document. ``parts`` is the number of groups of suffixes, by default one for
+    every 16 MB of text and at least one for each shuffle partition, so a group fits into memory
+    however large the table is. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not parts:
+        size = docs.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     spans = (
         docs.select(doc_id, "text", text_key("text").alias("text_key"))
