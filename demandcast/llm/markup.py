@@ -8,10 +8,11 @@ list items and lines up the cells of tables.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -76,13 +77,14 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.depths: dict[str, list[int]] = {"html": [0]}
         self.tables: list[Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
         if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
-            self.open.pop()
+            self.cut(len(self.open) - 1)
         if tag in BLOCKS:
             self.end({"p"}, PARAGRAPH_BOUNDS)
         if tag in IMPLIED_ENDS:
@@ -94,6 +96,7 @@ class TreeBuilder(HTMLParser):
             self.tables.append(element)
         self.open[-1].children.append(element)
         if tag not in VOID:
+            self.depths.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -108,34 +111,42 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and not BLANKS.fullmatch(data):
-            self.open.pop()
+            self.cut(len(self.open) - 1)
         self.open[-1].children.append(data)
 
     def enter_table(self, tag: str) -> None:
         """Go back to the part of the innermost table that takes ``tag``; a cell without a row opens one."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            outer = self.open[depth].tag
-            if outer in ("noscript", "template"):
-                return
-            if outer in TABLE_PARTS[tag]:
-                del self.open[depth + 1 :]
-                return
-            if outer == "table":
-                self.handle_starttag("tr", [])
-                return
+        around = {"noscript", "template", "table"} | TABLE_PARTS[tag]
+        depth = max(self.innermost(name) for name in around)
+        outer = self.open[depth].tag
+        if outer in TABLE_PARTS[tag]:
+            self.cut(depth + 1)
+        elif outer == "table":
+            self.handle_starttag("tr", [])
 
     def end(self, tags: set[str], bounds: set[str]) -> None:
-        """Close the outermost open element of ``tags`` inside the nearest of ``bounds``, and all within it."""
-        found = None
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                found = depth
-                if len(tags) == 1:
-                    break
-            elif self.open[depth].tag in bounds:
-                break
-        if found:
-            del self.open[found:]
+        """Close the outermost open element of ``tags`` inside the nearest of ``bounds``, and all within it.
+
+        Of a single tag, the innermost one ends. The depths of all open elements
+        are known by tag, so tags that close nothing take no time however deep the page is.
+        """
+        limit = max((self.innermost(name) for name in bounds - tags), default=0)
+        if len(tags) == 1:
+            found = [self.innermost(name) for name in tags]
+        else:
+            found = [own[k] for own in map(self.depths.get, tags) if own and (k := bisect_right(own, limit)) < len(own)]
+        if found and min(found) > limit:
+            self.cut(min(found))
+
+    def innermost(self, tag: str) -> int:
+        """Depth of the innermost open element of a tag; 0 if there is none."""
+        own = self.depths.get(tag)
+        return own[-1] if own else 0
+
+    def cut(self, depth: int) -> None:
+        """Close all elements from a depth on."""
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
 
 
 class Page:
@@ -176,28 +187,68 @@ def table_parts(element: Element) -> list[Element]:
     return parts
 
 
+def span(cell: Element, name: str, most: int) -> int:
+    """How many columns or rows a cell takes; none given or nonsense counts as one."""
+    number = re.match(r"\s*\+?(\d{1,6})", cell.attributes.get(name) or "1", re.ASCII)
+    return min(max(int(number[1]), 1), most) if number else 1
+
+
 def table_text(table: Element) -> str:
-    """Rows as lines, with the cells of each column padded to the same width. Text outside cells has its own lines."""
-    rows: list[list[str]] = []
-    row: list[str] = []
+    """Rows as lines, with the cells of each column starting at the same place. Text outside cells has its own lines.
+
+    A merged cell takes all its columns, and its place in the rows below stays free.
+    """
+    rows: list[list[tuple[int, int, str]]] = []  # first column, the one after the last, text
+    number, column, new_row = 0, 0, True
+    taken: dict[int, int] = {}  # by column, the first row in which it is free again
     waiting = table_parts(table)[::-1]
     while waiting:
         part = waiting.pop()
         if not part.visible():
             continue
         if part.tag in ("td", "th"):
-            if not row:
-                rows.append(row)
-            row.append(" ".join(element_text(part).split()))
+            if new_row:
+                rows.append([])
+                row, column, new_row = rows[-1], 0, False
+            while taken.get(column, 0) > number:
+                column += 1
+            end, down = column + span(part, "colspan", 1000), span(part, "rowspan", 65534)
+            row.append((column, end, " ".join(element_text(part).split())))
+            if down > 1:
+                taken |= dict.fromkeys(range(column, end), number + down)
+            column = end
         elif part.tag in ("caption", "div"):
-            rows.append([element_text(part)])
+            rows.append([(0, 1, element_text(part))])
         else:
-            row = []
+            new_row = True
+            if part.tag == "tr":
+                number += 1
+            else:
+                taken.clear()  # cells end with their group of rows
             waiting += reversed(table_parts(part))
-    columns = max(map(len, rows), default=0)
-    widths = [max((len(row[k]) for row in rows if len(row) > max(k, 1)), default=0) for k in range(columns)]
-    lines = ("  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows)
-    return "\n".join(line for line in lines if line)
+    return "\n".join(line for line in aligned(rows) if line)
+
+
+def aligned(rows: list[list[tuple[int, int, str]]]) -> Iterator[str]:
+    """Each row as a line. A row of one cell in the first column, such as a caption, widens nothing."""
+    cells = [cell for row in rows if len(row) > 1 or row[0][0] for cell in row]
+    starts = sorted({begin for begin, _, _ in cells})
+    widths = [0] * len(starts)
+    merged = []
+    for begin, end, text in cells:
+        first, after = bisect_left(starts, begin), bisect_left(starts, end)
+        if after - first == 1:
+            widths[first] = max(widths[first], len(text))
+        else:
+            merged.append((first, after, len(text)))
+    for first, after, size in sorted(set(merged)):
+        widths[after - 1] += max(0, size - sum(widths[first:after]) - 2 * (after - first - 1))
+    places = dict(zip(starts, accumulate((width + 2 for width in widths), initial=0), strict=False))
+    for row in rows:
+        line = ""
+        for begin, _, text in row:
+            line = line.ljust(places.get(begin, 0)) + text
+        yield line.rstrip()
 
 
 def element_text(root: Element) -> str:
