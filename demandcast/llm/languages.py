@@ -30,6 +30,8 @@ NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 LONGEST_WORD = 32
 #: Probability of a byte that no piece covers, the same in every language.
 BYTE_CHANCE = 1e-7
+#: Natural logarithm of a letter's average probability, below which a text is in no learned language.
+LEAST_LIKELY = -5.0
 TRAINING_ROUNDS = 4
 HELD_OUT_ONE_IN = 5
 
@@ -189,8 +191,13 @@ def learn_languages(docs: DataFrame, pieces: Pieces, sample_docs: int = 1000) ->
     return LanguageModel([row.name for row in rows], pieces, np.ascontiguousarray(chances))
 
 
-def score_texts(texts: pa.Array, has_letter: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the best language of each lower-case text, the number after the last for none, and its score."""
+def score_texts(
+    texts: pa.Array, has_letter: pa.Array, model: LanguageModel, least: float = -np.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the best language of each lower-case text, the number after the last for none, and its score.
+
+    A text has no language if even the best one gives its letters a smaller log-probability than ``least`` on average.
+    """
     words, number, text = distinct_words(texts)
     logs = np.zeros((len(words), len(model.names)))
     for part in slices(words):
@@ -199,6 +206,9 @@ def score_texts(texts: pa.Array, has_letter: pa.Array, model: LanguageModel) ->
     sums = [np.bincount(text, logs[number, k], len(texts)) for k in range(len(model.names))]
     sums = np.stack([*sums, np.full(len(texts), -np.inf)], 1)
     known = np.asarray(has_letter) & bool(model.names)
+    if least > -np.inf:
+        sizes = np.bincount(text, np.array([len(word.decode(errors="ignore")) + 1 for word in words])[number], len(texts))
+        known = known & (sums.max(1) >= least * sizes)
     best = np.where(known, sums.argmax(1), len(model.names))
     score = np.where(known, 1 / np.exp(sums - np.where(known, sums.max(1), 0)[:, None]).sum(1).clip(1), 0)
     return best, score
@@ -235,13 +245,20 @@ def document_languages(spark: SparkSession, tables_dir: str, vocabulary: str | N
 
 
 def documents_in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told, with the columns of ``docs``."""
+    """The documents in one of the learned languages, with the columns of ``docs``.
+
+    Texts without a letter go, and so do texts that no learned language explains:
+    other languages' scripts and strings of random signs. Without any learned
+    language nothing can be told, and all documents stay.
+    """
+    if not model.names:
+        return docs
     ship_package(docs.sparkSession)
     lowered = "_".join(["lower", *docs.columns])  # unlike any column of the table
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text=lowered):
-            best, _ = score_texts(batch[lowered], batch[batch.num_columns - 1], model)
+            best, _ = score_texts(batch[lowered], batch[batch.num_columns - 1], model, LEAST_LIKELY)
             yield batch.select(range(batch.num_columns - 2)).filter(pa.array(best < len(model.names)))
 
     return docs.select("*", F.lower("text").alias(lowered), has_letter("text")).mapInArrow(choose, docs.schema)

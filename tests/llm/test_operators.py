@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.llm import decontaminate, exact, languages, lines, markup, mixing, near, packing, substrings, toxicity
 
@@ -224,6 +226,13 @@ def test_languages_on_texts_not_learned_from(spark, nothing):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 + %"), (None, "the " * 3)], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in languages.identify_languages(odd, model).collect()} == {1: "und", 2: "und", 3: "und", None: "aa"}
     assert languages.documents_in_known_languages(nothing, model).columns == nothing.columns
+    foreign = [(5, "αυτό είναι ένα ελληνικό κείμενο"), (6, "xqzvkj wqxz jjkq zzxv qqwx")]  # the second is made up
+    odd = odd.unionByName(spark.createDataFrame(foreign, odd.schema)).unionByName(docs.select("doc_id", "text").limit(3))
+    assert [r.doc_id for r in languages.documents_in_known_languages(odd, model).collect() if r.doc_id in (1, 2, 3, 5, 6)] == [
+        r.doc_id for r in docs.limit(3).collect() if r.doc_id in (1, 2, 3)
+    ]
+    none = languages.learn_languages(docs.withColumn("lang", F.lit(None).cast("string")), languages.read_pieces())
+    assert languages.documents_in_known_languages(odd, none).count() == odd.count()
 
 
 def test_toxicity_on_texts_not_learned_from(spark, nothing):
@@ -270,6 +279,37 @@ def test_page_text_keeps_all_of_a_table(table, text):
     assert markup.page_text(f"a<table>{table}</table>b") == f"a\n\n{text}\n\nb"
 
 
+@pytest.mark.parametrize(
+    ("table", "text"),
+    [
+        ("<tr><td colspan=2>wide one<td>b<tr><td>1<td>2<td>3", "wide one  b\n1  2      3"),
+        ("<tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e", "a  b\n   c\nd  e"),
+        ("<tr><td rowspan=9>a<td>b</tr></tbody><tbody><tr><td>c<td>d", "a  b\nc  d"),
+        ("<tr><td colspan=x rowspan=0>a<td colspan=99999999>b<tr><td>c<td>d", "a  b\nc  d"),
+        ("<tr><td>a<td rowspan=2 colspan=2>b<td>c<tr><td>d<td>e", "a  b  c\nd     e"),
+    ],
+)
+def test_merged_cells_keep_columns_apart(table, text):
+    assert markup.page_text(f"<table>{table}</table>") == text
+
+
+def test_unmatched_end_tags_take_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        assert markup.page_text("<b><table><td>" + "<span>" * n + "</b></i>" * n + "x") == "x"
+        return time.process_time() - start
+
+    assert seconds(40_000) < 8 * max(seconds(10_000), 0.05)
+
+
+def test_text_of_a_table_of_pages(spark):
+    rows = [(1, "u", "<p>a", "clash"), (1, "u", "<p>a", "clash"), (2, None, None, None), (None, "v", "", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = Counter(map(tuple, markup.extract_text(pages).collect()))
+    assert got == {(1, "u", "a"): 2, (2, None, None): 1, (None, "v", ""): 1}
+    assert markup.extract_text(pages.limit(0)).collect() == []
+
+
 def test_page_text_of_tables_inside_each_other():
     assert markup.page_text("<table><td>a" * 2000) == " ".join("a" * 2000)
 
