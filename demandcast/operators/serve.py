@@ -10,7 +10,7 @@ across tasks with its skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_CONFIG, ModelConfig
@@ -79,39 +79,39 @@ def _utc_day(ts: str) -> F.Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(_DAY_MICROS)).cast("bigint")
 
 
+def _last_model(*by: str) -> F.Column:
+    """The model of the last save up to each row, within ``by`` and in order of time; saves come before requests."""
+    return F.last("model_id", ignorenulls=True).over(Window.partitionBy(*by).orderBy("_at", F.asc_nulls_last("model_id")))
+
+
 def pick_models_as_of(parsed: DataFrame, registry: DataFrame, keys=KEYS) -> DataFrame:
     """Each request with the ``model_id`` that was current for its series when it arrived.
 
-    The save history is folded into per-series validity intervals. Requests
-    are bucketed by UTC day: the intervals overlapping each requested
-    (series, day) are found first (work bounded by days and saves, not by
-    request volume), then requests join their own (series, day) and keep the
-    one interval containing their arrival. A busy series is thereby spread
-    over its days, and a request is only compared with the intervals of its
-    own day.
+    Saves and requests are sorted together by time, and each request takes the
+    last save before it, so no request is ever paired with several saves. This is
+    done for each series and UTC day, which spreads a busy series over its days;
+    the model that a day begins with is found first, from one row for each day.
     """
-    timeline = as_of_timeline(registry, keys)
-    requests = parsed.withColumn("_day", _utc_day("received_at"))
-    days = requests.where(F.col("store").isNotNull() & F.col("item").isNotNull()).select(*keys, "_day").distinct()
-    start = F.col("_day") * F.lit(_DAY_MICROS)
-    overlaps = days.join(timeline, list(keys)).where(
-        (F.unix_micros("valid_from") < start + F.lit(_DAY_MICROS))
-        & (F.col("valid_to").isNull() | (F.unix_micros("valid_to") > start))
-    )
-    day_intervals = overlaps.select(
-        *[F.col(k).alias(f"_{k}") for k in keys], F.col("_day").alias("_d"), "valid_from", "valid_to", "model_id"
+    day = [*keys, "_day"]
+    saves = as_of_timeline(registry, keys).withColumn("_day", _utc_day("valid_from"))
+    saves = saves.select(*day, F.unix_micros("valid_from").alias("_at"), "model_id")
+    requests = parsed.select(
+        *day[:-1],
+        _utc_day("received_at").alias("_day"),
+        F.unix_micros("received_at").alias("_at"),
+        F.lit(None).cast("bigint").alias("model_id"),
+        F.struct(*parsed.columns).alias("_request"),
     )
-    on = [requests[k] == F.col(f"_{k}") for k in keys] + [
-        requests["_day"] == F.col("_d"),
-        requests["received_at"] >= F.col("valid_from"),
-        F.col("valid_to").isNull() | (requests["received_at"] < F.col("valid_to")),
-    ]
-    cond = on[0]
-    for extra in on[1:]:
-        cond = cond & extra
-    return requests.join(day_intervals, cond, "left").drop(
-        *[f"_{k}" for k in keys], "_d", "_day", "valid_from", "valid_to"
+    begins = requests.select(*day).distinct().select(*day, (F.col("_day") * _DAY_MICROS).alias("_at"))
+    begins = (
+        begins.withColumn("_begins", F.lit(True))
+        .unionByName(saves, allowMissingColumns=True)
+        .withColumn("model_id", _last_model(*keys))
+        .where("_begins")
+        .drop("_begins")
     )
+    events = requests.unionByName(saves.unionByName(begins), allowMissingColumns=True)
+    return events.withColumn("model_id", _last_model(*day)).where("_request is not null").select("_request.*", "model_id")
 
 
 def score_requests_as_of(parsed: DataFrame, registry: DataFrame, config: ModelConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -15,7 +15,7 @@ from demandcast.plans.sql import HISTORY_CTES_SQL, PARSED_COLUMNS_SQL
 from demandcast.session import job_dir
 from demandcast.sources import landing
 from demandcast.sources import store as S
-from demandcast.sources.tables import LANDING_LOG, SALES_FEED, read_table
+from demandcast.sources.tables import FORECAST_ARCHIVE, LANDING_LOG, SALES_FEED, read_table, register_views
 from demandcast.schemas import HISTORY_SCHEMA
 
 UTC = dt.timezone.utc
@@ -36,6 +36,13 @@ def load_complete_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.complete_history(land_once_parsed(spark, tables_dir))
 
 
+def query_tables(spark: SparkSession, tables_dir: str, statement: str = "SELECT * FROM train") -> DataFrame:
+    """Answer an SQL statement over ``train``, the landed sales lines, and ``new_forecasts``, the forecast archive."""
+    train = land_once_parsed(spark, tables_dir).select("date", "store", "item", "sales")
+    register_views(train=train, new_forecasts=read_table(spark, tables_dir, FORECAST_ARCHIVE))
+    return spark.sql(statement)
+
+
 # --- parsing and landing -------------------------------------------------------------------
 
 PARSE_SALES_FEED_SQL = f"SELECT {PARSED_COLUMNS_SQL} FROM sales_feed"

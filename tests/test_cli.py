@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from demandcast.__main__ import jobs, main
+from demandcast.plans.feed import complete_history
 
 
 def test_every_job_is_listed():
@@ -29,6 +30,16 @@ def test_job_parameters_are_read_by_type(spark, small_dir, scratch):
     assert made.where("y is null").groupBy("store", "item").count().where("count != 3").isEmpty()
 
 
+def test_answers_a_statement_over_the_tables(spark, small_dir, scratch):
+    out = scratch / "cli_statement"
+    readable = "date IS NOT NULL AND item IS NOT NULL"  # the daily history has no other lines
+    statement = f"SELECT store, SUM(sales) AS sold FROM train WHERE {readable} AND store IN (SELECT store FROM new_forecasts) GROUP BY store"
+    main(["query_tables", small_dir, "--set", f"statement={statement}", "--out", str(out)])
+    sold = {row.store: row.sold for row in spark.read.parquet(str(out)).collect()}
+    history = complete_history(spark, small_dir).groupBy("store").sum("y").collect()
+    assert sold and sold.items() <= {row[0]: row[1] for row in history}.items()
+
+
 def test_unknown_job_parameter_is_refused(small_dir):
     with pytest.raises(SystemExit, match="training_date"):
         main(["train_forecasts", small_dir, "--set", "day=2024-05-01"])
