@@ -135,9 +135,7 @@ def land_files(feed: DataFrame, log: DataFrame, path: str) -> DataFrame:
     todo = landing.chosen_deliveries(log).join(landed_files.select("file_name"), "file_name", "left_anti").persist()
     try:
         if not todo.isEmpty():
-            lines = feed.join(todo.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_semi")
-            fresh = landing.drop_repeated_lines(landing.parse_sales_lines(lines))
-            S.append_batch(fresh, path, manifest=todo.select(*_LANDED_FILES.fieldNames()))
+            S.append_batch(landing.delivery_lines(feed, todo), path, manifest=todo.select(*_LANDED_FILES.fieldNames()))
     finally:
         todo.unpersist()
     return S.read_batches(spark, path, landed_schema)
@@ -367,9 +365,7 @@ def merge_deliveries(feed: DataFrame, chosen: DataFrame, path: str) -> DataFrame
     todo = chosen.join(merged, "file_name", "left_anti").select(*_LANDED_FILES.fieldNames()).persist()
     try:
         if not todo.isEmpty():
-            lines = feed.join(todo.select("file_name", "landed_at"), ["file_name", "landed_at"], "left_semi")
-            sums = H.complete_history(landing.drop_repeated_lines(landing.parse_sales_lines(lines)))
-            S.append_batch(sums, path, manifest=todo)
+            S.append_batch(H.complete_history(landing.delivery_lines(feed, todo)), path, manifest=todo)
     finally:
         todo.unpersist()
     return S.read_batches(spark, path, HISTORY_SCHEMA).groupBy("store", "item", "ds").agg(F.sum("y").alias("y"))

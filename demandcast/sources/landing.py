@@ -21,6 +21,9 @@ from demandcast.functions.parsing import parse_date, parse_int
 
 SALES_DATASET = "train"
 
+#: What ties a line to its delivery.
+DELIVERY = ["file_name", "landed_at"]
+
 
 def landing_decisions(landing_log: DataFrame) -> DataFrame:
     """One row per (dataset, file_name): which delivery counts and which are ignored.
@@ -72,26 +75,45 @@ def chosen_deliveries(landing_log: DataFrame, dataset: str = SALES_DATASET) -> D
 
 
 def land_once_lines(sales_feed: DataFrame, landing_log: DataFrame) -> DataFrame:
-    """Typed lines of each file's chosen delivery, each ``(file_name, line_no)`` once.
+    """Typed lines of each file's chosen delivery, each ``(file_name, line_no)`` once."""
+    return delivery_lines(sales_feed, chosen_deliveries(landing_log))
+
+
+def delivery_lines(sales_feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Typed lines of the given deliveries (one per file), each ``(file_name, line_no)`` once.
+
+    Rows equal in ``(file_name, landed_at, line_no)`` are copies, so keeping any
+    one of them is exact. Repeats are rare (deliveries loaded twice): only the
+    lines of deliveries that hold some are shuffled to remove them, all others
+    pass as they are read. Cells are parsed before that shuffle, which then
+    moves fixed-width numbers instead of raw text.
+    """
+    repeated = repeated_deliveries(sales_feed)
+    plain = sales_feed.join(deliveries.select(*DELIVERY).join(repeated, DELIVERY, "left_anti"), DELIVERY, "left_semi")
+    loaded_twice = sales_feed.join(deliveries.select(*DELIVERY).join(repeated, DELIVERY, "left_semi"), DELIVERY, "left_semi")
+    return parse_sales_lines(plain).unionByName(drop_repeated_lines(parse_sales_lines(loaded_twice)))
+
 
-    Rows equal in ``(file_name, landed_at, line_no)`` are copies, so within the
-    chosen delivery a repeated line is an identical row and keeping any one
-    of them is exact. Cells are parsed before the de-duplication: the
-    shuffled rows are then fixed-width numbers instead of raw text, and the
-    de-duplication runs as a hash aggregate.
+def repeated_deliveries(sales_feed: DataFrame) -> DataFrame:
+    """``(file_name, landed_at)`` of the deliveries in which some line number occurs twice.
+
+    Line numbers are kept as bitmaps of 64 lines, built before the shuffle: a
+    bitmap with fewer bits than it has rows holds a repeat. Only the three key
+    columns are read.
     """
-    chosen = chosen_deliveries(landing_log).select("file_name", "landed_at")
-    kept = sales_feed.join(chosen, ["file_name", "landed_at"], "left_semi")
-    return drop_repeated_lines(parse_sales_lines(kept))
+    bit = F.expr("shiftleft(1L, cast(pmod(line_no, 64) as int))")
+    bitmaps = sales_feed.groupBy(*DELIVERY, F.floor(F.col("line_no") / 64).alias("block")).agg(
+        F.bit_or(bit).alias("lines"), F.count(F.lit(1)).alias("rows")
+    )
+    return bitmaps.where(F.col("rows") > F.bit_count("lines")).select(*DELIVERY).distinct()
 
 
 def drop_repeated_lines(lines: DataFrame) -> DataFrame:
     """Keep each ``(file_name, line_no)`` once.
 
-    Repeats are rare (deliveries loaded twice), so a map-side partial
-    aggregate would hash nearly every line without removing any. The lines
-    are hash-partitioned on the line key first, and the de-duplication runs
-    after the shuffle, in parallel reduce tasks.
+    The lines are hash-partitioned on the line key first, so that the removal
+    runs after the shuffle, in parallel reduce tasks, instead of hashing every
+    line before it.
     """
     return lines.repartition("file_name", "line_no").dropDuplicates(["file_name", "line_no"])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from demandcast.plans import feed
-from demandcast.sources.landing import chosen_deliveries
+from demandcast.sources.landing import chosen_deliveries, delivery_lines, repeated_deliveries
 from demandcast.sources.store import committed_batches
 from tests.compare import assert_frames_match, duck
 
@@ -87,3 +87,19 @@ def test_merging_reads_only_new_deliveries(spark, small_dir, scratch):
     for made in (whole, again):
         assert made.count() == expected.count() and made.exceptAll(expected).isEmpty()
     assert len(committed_batches(spark, path)) == 2
+
+
+def test_only_deliveries_with_repeated_lines_are_shuffled(spark):
+    import datetime as dt
+
+    early, late = dt.datetime(2016, 3, 1), dt.datetime(2016, 3, 2)
+    # made-up lines for the test; b repeats its lines 64 and 200, and c has the same line numbers in two deliveries
+    numbers = {("a", early): [0, 1, 63, 64, 65, 128], ("b", early): [63, 64, 64, 200, 200, 200], ("c", early): [1, 2], ("c", late): [1, 2]}
+    rows = [(name, at, n, "2016-03-01", "1", str(n), " 5 ") for (name, at), lines in numbers.items() for n in lines]
+    lines = spark.createDataFrame(rows, "file_name string, landed_at timestamp, line_no int, date string, store string, item string, sales string")
+    assert [tuple(row) for row in repeated_deliveries(lines.repartition(5)).collect()] == [("b", early)]
+    deliveries = lines.where("file_name != 'c' or landed_at > '2016-03-01 12:00:00'").select("file_name", "landed_at").distinct()
+    kept = delivery_lines(lines.repartition(5), deliveries)
+    found = sorted((row.file_name, row.landed_at, row.line_no, row.item, row.sales) for row in kept.collect())
+    assert found == sorted((name, at, n, n, 5) for (name, at), own in numbers.items() if (name, at) != ("c", early) for n in set(own))
+    assert delivery_lines(lines.limit(0), deliveries).isEmpty()
