@@ -277,6 +277,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     labelled = signed.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Written first, so that Spark can split a component with very many documents in the join.
+    smallest = saved(smallest, "smallest-ids")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
         labelled.join(smallest, "component", "left")
