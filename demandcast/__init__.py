@@ -14,4 +14,4 @@ Subpackages:
 * ``streaming`` -- Structured Streaming versions of the feed and request jobs.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -7,6 +7,8 @@ and processes only files that arrived since.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,14 +86,26 @@ _DELIVERY_SUMS_SCHEMA = T.StructType(
 )
 
 
+def _pass_on_new_lines(
+    spark: SparkSession,
+    tables_dir: str,
+    base: str,
+    max_files_per_trigger: int | None,
+    write: Callable[[DataFrame, int], None],
+) -> None:
+    """Hand the lines that arrived since the last run to ``write``, each line of a delivery once."""
+    lines = stream_table(spark, tables_dir, SALES_FEED, max_files_per_trigger)
+    run_available(lines.writeStream.foreachBatch(SF.each_line_once(f"{base}/seen", write)), f"{base}/checkpoint")
+    SF.compact_seen(spark, f"{base}/seen")
+
+
 def _history_so_far(spark: SparkSession, tables_dir: str, base: str, max_files_per_trigger: int | None) -> DataFrame:
     """Add all lines that arrived since the last run to the daily sums, and return the history they give."""
-    lines = SF.lines_stream(stream_table(spark, tables_dir, SALES_FEED, max_files_per_trigger))
-    writer = SF.delivery_sums_stream(lines).writeStream.outputMode("update").foreachBatch(upsert_writer(f"{base}/sums"))
-    run_available(writer, f"{base}/checkpoint")
+    add = upsert_writer(f"{base}/sums", SF.delivery_sums)
+    _pass_on_new_lines(spark, tables_dir, base, max_files_per_trigger, add)
     keys = [name for name in _DELIVERY_SUMS_SCHEMA.fieldNames() if name != "y"]
-    compact_upserted(spark, f"{base}/sums", keys, _DELIVERY_SUMS_SCHEMA)
-    sums = read_upserted(spark, f"{base}/sums", keys, _DELIVERY_SUMS_SCHEMA)
+    compact_upserted(spark, f"{base}/sums", keys, _DELIVERY_SUMS_SCHEMA, {"y": F.sum})
+    sums = read_upserted(spark, f"{base}/sums", keys, _DELIVERY_SUMS_SCHEMA, {"y": F.sum})
     return SF.history_now(sums, read_table(spark, tables_dir, LANDING_LOG)).select(*HISTORY_SCHEMA.fieldNames())
 
 
@@ -103,6 +117,9 @@ def stream_daily_history(
     return _history_so_far(spark, tables_dir, base, max_files_per_trigger)
 
 
+_CHECKED_LINES_SCHEMA = "file_name string, line_no int, landed_at timestamp, reason string, valid boolean"
+
+
 def stream_feed_validation(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -111,18 +128,10 @@ def stream_feed_validation(
     Both tables keep the lines of all deliveries; the result has those that count by the log as it is now.
     """
     base = _base(spark, "stream_feed_validation", tables_dir, work_dir)
-    lines = SF.lines_stream(stream_table(spark, tables_dir, SALES_FEED, max_files_per_trigger))
-    writer = lines.writeStream.foreachBatch(SF.validation_writer(f"{base}/clean", f"{base}/quarantine"))
-    run_available(writer, f"{base}/checkpoint")
-    log = read_table(spark, tables_dir, LANDING_LOG)
-    found = spark.createDataFrame([], "file_name string, line_no int, valid boolean, reason string")
-    for name, valid in (("clean", True), ("quarantine", False)):
-        stored = S.read_if_exists(spark, f"{base}/{name}")
-        if stored is not None:
-            reason = F.lit(None).cast("string").alias("reason") if valid else F.col("reason")
-            lines = SF.of_chosen_deliveries(stored, log)
-            found = found.unionByName(lines.select("file_name", "line_no", F.lit(valid).alias("valid"), reason))
-    return found
+    _pass_on_new_lines(spark, tables_dir, base, max_files_per_trigger, SF.validation_writer(f"{base}/lines"))
+    stored = S.read_or_empty(spark, f"{base}/lines", _CHECKED_LINES_SCHEMA)
+    counted = SF.of_chosen_deliveries(stored, read_table(spark, tables_dir, LANDING_LOG))
+    return counted.select("file_name", "line_no", "valid", "reason")
 
 
 def stream_interval_breaches(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 import tempfile
 from pathlib import Path
@@ -91,3 +92,31 @@ def test_stream_with_rocksdb_state_store(spark, odd_dir):
         assert_frames_match(result, duck(odd_dir), feed.COMPLETE_HISTORY_SQL)
     finally:
         spark.conf.set(key, before)
+
+
+@pytest.mark.parametrize("job,rows", [(streams.stream_daily_history, 5)], ids=lambda v: getattr(v, "__name__", ""))
+def test_lines_are_remembered_as_bitmaps(spark, job, rows):
+    """Lines that come again in a later file count once, and the stream keeps a row for 64 lines, not for each."""
+    folder, work = (Path(tempfile.mkdtemp(prefix=prefix)) for prefix in ("stream-tables-", "stream-work-"))
+    at = dt.datetime(2016, 3, 2, tzinfo=dt.timezone.utc)
+    day = dt.date(2016, 3, 1)
+    # made-up lines for the test: 300 sales of 1 over five days, the last one unreadable
+    lines = [("a", n, at, f"2016-03-0{1 + n % 5}", "1", "2", "1" if n < 299 else "?") for n in range(300)]
+    log = [(1, "train", "a", at, 300, True, "x")]
+    forecasts = [(day, 1, 2, day + dt.timedelta(n), 9.0, 8.0, 10.0) for n in range(5)]
+    log_columns = "delivery_id long, dataset string, file_name string, landed_at timestamp, declared_lines long, complete boolean, checksum string"
+    spark.createDataFrame(log, log_columns).write.parquet(f"{folder}/landing_log.parquet")
+    forecast_columns = "training_date date, store int, item int, ds date, yhat float, yhat_lower float, yhat_upper float"
+    spark.createDataFrame(forecasts, forecast_columns).write.parquet(f"{folder}/forecast_archive.parquet")
+    line_columns = "file_name string, line_no int, landed_at timestamp, date string, store string, item string, sales string"
+    for run in ([lines[:200] + lines[:10], lines[100:250]], [lines[:50] + lines[200:]]):
+        for arrived in run:
+            part = len(list(folder.iterdir()))
+            spark.createDataFrame(arrived, line_columns).coalesce(1).write.parquet(f"{folder}/sales_feed-{part}.parquet")
+        result = job(spark, str(folder), work_dir=str(work), max_files_per_trigger=1)
+    found = result.collect()
+    assert len(found) == rows
+    sums = [row["y"] if "y" in row else row["actual"] for row in found if "valid" not in row]
+    assert sum(sums) == (299 if sums else 0)
+    assert not (work / "checkpoint" / "state").exists()
+    assert spark.read.parquet(str(work / "seen" / "_snapshots" / "upto=000000000002")).count() == 5
