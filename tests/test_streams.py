@@ -94,7 +94,7 @@ def test_stream_with_rocksdb_state_store(spark, odd_dir):
         spark.conf.set(key, before)
 
 
-@pytest.mark.parametrize("job,rows", [(streams.stream_daily_history, 5), (streams.stream_interval_breaches, 5)], ids=lambda v: getattr(v, "__name__", ""))
+@pytest.mark.parametrize("job,rows", [(streams.stream_daily_history, 5), (streams.stream_interval_breaches, 5), (streams.stream_feed_validation, 300)], ids=lambda v: getattr(v, "__name__", ""))
 def test_lines_are_remembered_as_bitmaps(spark, job, rows):
     """Lines that come again in a later file count once, and the stream keeps a row for 64 lines, not for each."""
     folder, work = (Path(tempfile.mkdtemp(prefix=prefix)) for prefix in ("stream-tables-", "stream-work-"))
