@@ -103,3 +103,9 @@ def test_only_deliveries_with_repeated_lines_are_shuffled(spark):
     found = sorted((row.file_name, row.landed_at, row.line_no, row.item, row.sales) for row in kept.collect())
     assert found == sorted((name, at, n, n, 5) for (name, at), own in numbers.items() if (name, at) != ("c", early) for n in set(own))
     assert delivery_lines(lines.limit(0), deliveries).isEmpty()
+
+
+def test_deliveries_are_reconciled_without_shuffling_line_numbers(spark, small_dir, capsys):
+    feed.reconcile_deliveries(spark, small_dir).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("line_no" in line for line in shuffles)
