@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.schemas import KEYS
-from demandcast.sources.landing import SALES_DATASET, parse_sales_lines
+from demandcast.sources.landing import DELIVERY, SALES_DATASET, delivery_lines
 
 
 def _is_new(since: dt.datetime) -> F.Column:
@@ -43,10 +43,10 @@ def resend_impact(sales_feed: DataFrame, landing_log: DataFrame, dataset: str =
     complete = landing_log.where((F.col("dataset") == dataset) & F.col("complete"))
     picks = complete.groupBy("file_name").agg(F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last"))
     at = F.col("landed_at")
-    lines = sales_feed.join(picks, "file_name").where((at == F.col("_first")) | (at == F.col("_last")))
-    sides = {"_landed": at == F.col("_first"), "_corrected": at == F.col("_last")}
-    lines = parse_sales_lines(lines, *[side.alias(name) for name, side in sides.items()])
-    lines = lines.repartition("file_name", "line_no").dropDuplicates(["file_name", "landed_at", "line_no"])
+    deliveries = picks.withColumn("landed_at", F.explode(F.array_distinct(F.array("_first", "_last")))).select(
+        *DELIVERY, (at == F.col("_first")).alias("_landed"), (at == F.col("_last")).alias("_corrected")
+    )
+    lines = delivery_lines(sales_feed, deliveries, "_landed", "_corrected")
     sums = (
         lines.where(F.col("store").isNotNull() & F.col("item").isNotNull() & F.col("date").isNotNull())
         .groupBy(*KEYS, F.col("date").alias("ds"))

@@ -109,3 +109,21 @@ def test_deliveries_are_reconciled_without_shuffling_line_numbers(spark, small_d
     feed.reconcile_deliveries(spark, small_dir).explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("line_no" in line for line in shuffles)
+
+
+def test_resends_are_compared_without_shuffling_every_line(spark, monkeypatch):
+    import datetime as dt
+
+    from demandcast.operators.incremental import resend_impact
+    from demandcast.sources import landing
+
+    first, last = dt.datetime(2016, 3, 1), dt.datetime(2016, 3, 2)
+    # made-up lines for the test: a is resent with one other sale and loaded twice, b came once
+    rows = [("a", first, n, "2016-03-01", "1", "1", "5") for n in range(3)] + 2 * [("a", last, n, "2016-03-01", "1", "1", str(5 + n // 2)) for n in range(3)]
+    rows += [("b", first, n, "2016-03-01", "1", "1", "1") for n in range(100)]
+    lines = spark.createDataFrame(rows, "file_name string, landed_at timestamp, line_no int, date string, store string, item string, sales string")
+    log = spark.createDataFrame([("train", "a", first, True), ("train", "a", last, True), ("train", "b", first, True)], "dataset string, file_name string, landed_at timestamp, complete boolean")
+    shuffled, drop = [], landing.drop_repeated_lines
+    monkeypatch.setattr(landing, "drop_repeated_lines", lambda lines: shuffled.append(lines.count()) or drop(lines))
+    assert [tuple(row)[3:] for row in resend_impact(lines, log).collect()] == [(115, 116, 1)]
+    assert shuffled == [6]
