@@ -127,3 +127,17 @@ def test_resends_are_compared_without_shuffling_every_line(spark, monkeypatch):
     monkeypatch.setattr(landing, "drop_repeated_lines", lambda lines: shuffled.append(lines.count()) or drop(lines))
     assert [tuple(row)[3:] for row in resend_impact(lines, log).collect()] == [(115, 116, 1)]
     assert shuffled == [6]
+
+
+def test_checked_lines_are_written_without_sorting(spark, scratch, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from demandcast.sources.store import write_checked
+
+    # Spark sorts rows by their folder unless a task may keep several files open
+    key, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: open_files.append(int(spark.conf.get(key))) or write(self, *a, **b))
+    before = spark.conf.get(key)
+    everything, accepted, rejected = write_checked(spark.range(10).selectExpr("id", "id % 3 = 0 as valid"), str(scratch / "checked"))
+    assert open_files == [3] and spark.conf.get(key) == before
+    assert (everything.count(), accepted.count(), rejected.count()) == (10, 4, 6)
