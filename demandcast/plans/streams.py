@@ -20,7 +20,7 @@ from demandcast.session import job_dir
 from demandcast.sources import store as S
 from demandcast.streaming import feed as SF
 from demandcast.streaming import requests as SR
-from demandcast.streaming.sinks import compact_upserted, read_upserted, run_available, upsert_writer
+from demandcast.streaming.sinks import compact_upserted, read_unmerged, read_upserted, run_available, upsert_writer
 from demandcast.sources.tables import (
     FORECAST_ARCHIVE,
     LANDING_LOG,
@@ -105,7 +105,7 @@ def _history_so_far(spark: SparkSession, tables_dir: str, base: str, max_files_p
     _pass_on_new_lines(spark, tables_dir, base, max_files_per_trigger, add)
     keys = [name for name in _DELIVERY_SUMS_SCHEMA.fieldNames() if name != "y"]
     compact_upserted(spark, f"{base}/sums", keys, _DELIVERY_SUMS_SCHEMA, {"y": F.sum})
-    sums = read_upserted(spark, f"{base}/sums", keys, _DELIVERY_SUMS_SCHEMA, {"y": F.sum})
+    sums = read_unmerged(spark, f"{base}/sums", _DELIVERY_SUMS_SCHEMA)
     return SF.history_now(sums, read_table(spark, tables_dir, LANDING_LOG)).select(*HISTORY_SCHEMA.fieldNames())
 
 

@@ -64,6 +64,28 @@ def _one_per_key(rows: DataFrame, keys: list[str], schema: T.StructType, merge:
     return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*").select(*schema.fieldNames())
 
 
+def _stored_rows(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest snapshot and the micro-batches written after it, with the number of the micro-batch."""
+    upto = _latest_snapshot(spark, path)
+    parts = []
+    if upto is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{path}/{_SNAPSHOTS}/upto={upto:012d}")
+        parts.append(snapshot.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")))
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        recent = stored if upto is None else stored.where(F.col(BATCH_COLUMN) > upto)
+        recent = recent if before is None else recent.where(F.col(BATCH_COLUMN) < before)
+        parts.append(recent.select(*schema.fieldNames(), F.col(BATCH_COLUMN).cast("long")))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())]))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def read_unmerged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows of all micro-batches, for readers that add them up themselves: a key may have several."""
+    return _stored_rows(spark, path, schema).select(*schema.fieldNames())
+
+
 def read_upserted(
     spark: SparkSession,
     path: str,
@@ -76,20 +98,7 @@ def read_upserted(
 
     ``before`` leaves out the micro-batches from that number on.
     """
-    upto = _latest_snapshot(spark, path)
-    parts = []
-    if upto is not None:
-        snapshot = spark.read.schema(schema).parquet(f"{path}/{_SNAPSHOTS}/upto={upto:012d}")
-        parts.append(snapshot.withColumn(BATCH_COLUMN, F.lit(upto).cast("long")))
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        recent = stored if upto is None else stored.where(F.col(BATCH_COLUMN) > upto)
-        recent = recent if before is None else recent.where(F.col(BATCH_COLUMN) < before)
-        parts.append(recent.select(*schema.fieldNames(), F.col(BATCH_COLUMN).cast("long")))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return _one_per_key(rows, keys, schema, merge)
+    return _one_per_key(_stored_rows(spark, path, schema, before), keys, schema, merge)
 
 
 def compact_upserted(
@@ -98,13 +107,14 @@ def compact_upserted(
     """Write one row per key as a snapshot, so readers skip the micro-batches before it.
 
     The snapshot becomes visible only once its number is logged; an
-    interrupted compaction leaves readers on the previous snapshot.
+    interrupted compaction leaves readers on the previous snapshot. A first
+    micro-batch alone has nothing to merge with and is read as it is.
     """
     stored = read_if_exists(spark, path)
     if stored is None:
         return
     newest = stored.agg(F.max(BATCH_COLUMN)).first()[0]
-    if newest is None or newest == _latest_snapshot(spark, path):
+    if not newest or newest == _latest_snapshot(spark, path):
         return
     upto = int(newest)
     latest = read_upserted(spark, path, keys, schema, merge)

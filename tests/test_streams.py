@@ -18,10 +18,13 @@ STATIC = ("landing_log", "model_registry", "forecast_archive", "experiment_regis
 
 
 def split_tables(source: str, streamed: str, parts: int, seed: int = 7) -> tuple[Path, list[Path]]:
-    """Copy the static tables and cut ``streamed`` into shuffled part files kept aside."""
+    """Copy the static tables and cut ``streamed`` into shuffled part files kept aside.
+
+    The copies can be written to, even if the given tables are read-only.
+    """
     folder = Path(tempfile.mkdtemp(prefix="stream-tables-"))
     for name in STATIC:
-        shutil.copy(Path(source) / f"{name}.parquet", folder / f"{name}.parquet")
+        shutil.copyfile(Path(source) / f"{name}.parquet", folder / f"{name}.parquet")
     table = pq.read_table(Path(source) / f"{streamed}.parquet")
     order = np.random.default_rng(seed).permutation(table.num_rows)
     chunks = np.array_split(order, parts)
@@ -36,7 +39,7 @@ def split_tables(source: str, streamed: str, parts: int, seed: int = 7) -> tuple
 
 def deliver(files: list[Path], folder: Path) -> None:
     for f in files:
-        shutil.copy(f, folder / f.name)
+        shutil.copyfile(f, folder / f.name)
 
 
 CASES = [
@@ -74,7 +77,7 @@ def test_log_that_lags_behind_the_lines(spark, odd_dir, name, streamed, job, sql
         deliver([part], folder)
         pq.write_table(log.take(order[: int(share * len(order))]), folder / "landing_log.parquet")
         early = job(spark, str(folder), work_dir=work).count()
-    shutil.copy(Path(odd_dir) / "landing_log.parquet", folder / "landing_log.parquet")
+    shutil.copyfile(Path(odd_dir) / "landing_log.parquet", folder / "landing_log.parquet")
     result = job(spark, str(folder), work_dir=work)
     assert_frames_match(result, duck(odd_dir), sql)
     assert early < result.count()
@@ -120,3 +123,24 @@ def test_lines_are_remembered_as_bitmaps(spark, job, rows):
     assert sum(sums) == (299 if sums else 0)
     assert not (work / "checkpoint" / "state").exists()
     assert spark.read.parquet(str(work / "seen" / "_snapshots" / "upto=000000000002")).count() == 5
+
+
+def test_first_micro_batch_is_not_stored_twice(spark):
+    """Sums of one micro-batch are read as written; those of a later one are added and then merged."""
+    folder, work = (Path(tempfile.mkdtemp(prefix=prefix)) for prefix in ("stream-tables-", "stream-work-"))
+    at = dt.datetime(2016, 3, 2, tzinfo=dt.timezone.utc)
+    day = dt.date(2016, 3, 1)
+    # made-up lines for the test: two files with sales of one series on one day, forecast as 5 to 10
+    log = [(n, "train", name, at, 4, True, "x") for n, name in enumerate("ab")]
+    log_columns = "delivery_id long, dataset string, file_name string, landed_at timestamp, declared_lines long, complete boolean, checksum string"
+    spark.createDataFrame(log, log_columns).write.parquet(f"{folder}/landing_log.parquet")
+    forecast_columns = "training_date date, store int, item int, ds date, yhat float, yhat_lower float, yhat_upper float"
+    spark.createDataFrame([(day, 1, 2, day, 7.0, 5.0, 10.0)], forecast_columns).write.parquet(f"{folder}/forecast_archive.parquet")
+    line_columns = "file_name string, line_no int, landed_at timestamp, date string, store string, item string, sales string"
+    for name, actual, direction in (("a", 4, "below"), ("b", 12, "above")):
+        lines = [(name, n, at, "2016-03-01", "1", "2", "1" if name == "a" else "2") for n in range(4)]
+        spark.createDataFrame(lines, line_columns).coalesce(1).write.parquet(f"{folder}/sales_feed-{name}.parquet")
+        found = streams.stream_interval_breaches(spark, str(folder), work_dir=str(work)).collect()
+        assert [(row.actual, row.direction) for row in found] == [(actual, direction)]
+        for table in ("sums", "seen"):
+            assert (work / table / "_snapshots").exists() == (name == "b")
