@@ -61,11 +61,12 @@ def each_line_once(seen: str, write: Callable[[DataFrame, int], None]) -> Callab
             repeated = repeated.union(again.select(*DELIVERY))
         repeated = repeated.distinct().persist()
         try:
-            if repeated.count() == 0:  # this also tells Spark how small the table is, so that lines are joined in place
+            if repeated.isEmpty():
                 write(landing.parse_sales_lines(batch), batch_id)
                 return
-            plain = landing.parse_sales_lines(batch.join(repeated, list(DELIVERY), "left_anti"))
-            others = landing.parse_sales_lines(batch.join(repeated, list(DELIVERY), "left_semi"))
+            few = F.broadcast(repeated)  # at most a row per delivery, so lines are sorted out where they are read
+            plain = landing.parse_sales_lines(batch.join(few, list(DELIVERY), "left_anti"))
+            others = landing.parse_sales_lines(batch.join(few, list(DELIVERY), "left_semi"))
             others = others.dropDuplicates([*DELIVERY, "line_no"])
             if earlier is not None:
                 known = earlier.join(repeated, list(DELIVERY), "left_semi")
@@ -95,7 +96,8 @@ def delivery_sums(parsed: DataFrame) -> DataFrame:
 
 def of_chosen_deliveries(rows: DataFrame, landing_log: DataFrame) -> DataFrame:
     """Rows of each file's first complete delivery, as the log has it now."""
-    return rows.join(landing.chosen_deliveries(landing_log).select(*DELIVERY), list(DELIVERY), "left_semi")
+    chosen = landing.chosen_deliveries(landing_log).select(*DELIVERY)
+    return rows.join(F.broadcast(chosen), list(DELIVERY), "left_semi")  # a row per file, far fewer than the rows
 
 
 def history_now(delivery_sums: DataFrame, landing_log: DataFrame) -> DataFrame:

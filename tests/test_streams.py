@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from demandcast.plans import archive, feed, models, streams
+from demandcast.streaming.feed import of_chosen_deliveries
 from tests.compare import assert_frames_match, duck
 
 STATIC = ("landing_log", "model_registry", "forecast_archive", "experiment_registry")
@@ -144,3 +145,18 @@ def test_first_micro_batch_is_not_stored_twice(spark):
         assert [(row.actual, row.direction) for row in found] == [(actual, direction)]
         for table in ("sums", "seen"):
             assert (work / table / "_snapshots").exists() == (name == "b")
+
+
+def test_lines_are_not_shuffled_for_a_long_delivery_log(spark, odd_dir):
+    """Lines meet the deliveries that count where they are read, however many files the log has."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as if the log were too long for Spark to broadcast it by itself
+    try:
+        log = spark.read.parquet(f"{odd_dir}/landing_log.parquet")
+        counted = of_chosen_deliveries(spark.read.parquet(f"{odd_dir}/sales_feed.parquet"), log)
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin [file_name" in plan
+    assert "SortMergeJoin" not in plan
