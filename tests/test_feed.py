@@ -105,6 +105,19 @@ def test_only_deliveries_with_repeated_lines_are_shuffled(spark):
     assert delivery_lines(lines.limit(0), deliveries).isEmpty()
 
 
+def test_lines_are_landed_without_shuffling_them_for_a_long_delivery_log(spark, small_dir):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as if the log were too long for Spark to broadcast it by itself
+    try:
+        log = spark.read.parquet(f"{small_dir}/landing_log.parquet")
+        landed = delivery_lines(spark.read.parquet(f"{small_dir}/sales_feed.parquet"), chosen_deliveries(log))
+        plan = landed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert plan.count("BroadcastHashJoin [file_name") == 2  # lines of deliveries loaded once, and of those loaded twice
+
+
 def test_deliveries_are_reconciled_without_shuffling_line_numbers(spark, small_dir, capsys):
     feed.reconcile_deliveries(spark, small_dir).explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
